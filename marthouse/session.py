@@ -28,16 +28,23 @@ RECOMMENDED_CONF = {
 
 
 def build_local_session(app_name: str = "marthouse", cores: str = "*",
-                        shuffle_partitions: int = 8) -> SparkSession:
+                        shuffle_partitions: int = 8,
+                        checkpoint_dir: str | None = None) -> SparkSession:
     """A local session for tests and small runs."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.driver.memory", "8g"))
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
+# Temporary work roots of local sessions without a configured checkpoint folder.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -49,15 +56,18 @@ def work_root(spark: SparkSession) -> str:
     temporary folder is created and registered; on a cluster an unset value is
     an error, because a machine-local folder would not survive executor loss.
     """
-    current = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    current = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if current:
         return current.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} must name a shared folder on a cluster session")
-    folder = tempfile.mkdtemp(prefix="marthouse-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd-checkpoints"))
+    folder = _LOCAL_ROOTS.get(sc.applicationId)
+    if folder is None:
+        folder = tempfile.mkdtemp(prefix="marthouse-")
+        _LOCAL_ROOTS[sc.applicationId] = folder
+        sc.setCheckpointDir(os.path.join(folder, "rdd-checkpoints"))
     return folder
 
 
