@@ -88,3 +88,9 @@ def contains_any(c, fragments) -> Column:
     for frag in fragments:
         cond = cond | F.coalesce(F.instr(col_(c), frag) > 0, F.lit(False))
     return cond
+
+
+def round_double(c, digits: int) -> Column:
+    """Half-to-even rounding of a double at ``digits`` places: rint(x * 10^d) / 10^d."""
+    scale = 10.0 ** digits
+    return F.rint(col_(c).cast("double") * F.lit(scale)) / F.lit(scale)

@@ -50,13 +50,13 @@ def root_folder_ids(items: DataFrame, root_name: str) -> DataFrame:
 
 def litre_folders(items: DataFrame, draft_root: str = config.DRAFT_ROOT,
                   drop_lowest: bool = False) -> DataFrame:
-    """Folders directly under the draft-drinks root (column ``folder_id``).
+    """Catalog rows directly under the draft-drinks root (column ``folder_id``).
 
     With ``drop_lowest`` the folder with the smallest id under each such root
     is left out.
     """
     roots = root_folder_ids(items, draft_root)
-    folders = (items.where(F.col("is_folder") == 1)
+    folders = (items
                .join(roots, F.col("parent_id") == F.col("root_item_id"), "left_semi")
                .select(F.col("item_id").alias("folder_id"), "parent_id"))
     if drop_lowest:
