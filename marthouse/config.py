@@ -95,3 +95,7 @@ BALANCE_OPENING = "opening"
 BALANCE_CLOSING = "closing"
 BALANCE_FLOW_TYPE = " "
 DEPOSITS_ACCOUNT = "deposits"
+
+# --- Receivables --------------------------------------------------------------
+# Default reporting date of unpaid invoices and their aging.
+RECEIVABLES_AS_OF = dt.date(2025, 12, 31)
