@@ -1,0 +1,107 @@
+-- Statement rows with the summed amount of the same row one year earlier.
+WITH RECURSIVE nodes AS (
+    SELECT name, parent_name FROM fin_articles WHERE chart = 'pnl'
+),
+walk(name, lvl, path) AS (
+    SELECT name, 0, [name] FROM nodes WHERE parent_name IS NULL
+    UNION ALL
+    SELECT n.name, w.lvl + 1, list_append(w.path, n.name)
+    FROM walk w JOIN nodes n ON n.parent_name = w.name
+    WHERE w.lvl < 3
+),
+paths AS (
+    SELECT coalesce(path[2], '') AS level1, coalesce(path[3], '') AS level2,
+           coalesce(path[4], '') AS level3, name AS leaf
+    FROM walk w
+    WHERE lvl = 3 OR NOT EXISTS (SELECT 1 FROM nodes c WHERE c.parent_name = w.name)
+),
+classified AS (
+    SELECT m.period_start, m.period_end, m.org, m.line,
+           CASE WHEN m.line = 'deposit interest' THEN 'Financing'
+                WHEN p.leaf IS NOT NULL THEN p.level1 ELSE m.line END AS level1,
+           CASE WHEN m.line = 'deposit interest' THEN 'Income'
+                WHEN p.leaf IS NOT NULL THEN p.level2 ELSE '' END AS level2,
+           CASE WHEN p.leaf IS NOT NULL THEN p.level3 ELSE '' END AS level3,
+           m.amount
+    FROM pnl_ledgers m LEFT JOIN paths p ON p.leaf = m.line
+    WHERE m.ledger = 'main'
+),
+residual AS (
+    SELECT t.period_start, t.period_end, t.org,
+           t.total - coalesce(oi.s, 0) - coalesce(mf.s, 0) - coalesce(fi.s, 0)
+               - coalesce(iv.s, 0) AS residual
+    FROM (SELECT period_start, period_end, org, coalesce(sum(amount), 0) AS total
+          FROM pnl_ledgers WHERE ledger = 'other_income_all' GROUP BY ALL) t
+    LEFT JOIN (SELECT period_start, period_end, org, sum(amount) AS s FROM pnl_ledgers
+               WHERE ledger = 'other_income' GROUP BY ALL) oi USING (period_start, period_end, org)
+    LEFT JOIN (SELECT period_start, period_end, org, sum(amount) AS s FROM pnl_ledgers
+               WHERE ledger = 'main' AND (line LIKE '%surplus%' OR line LIKE '%reimbursement%'
+                                          OR line LIKE '%penalty%')
+               GROUP BY ALL) mf USING (period_start, period_end, org)
+    LEFT JOIN (SELECT period_start, period_end, org, sum(amount) AS s FROM pnl_ledgers
+               WHERE ledger = 'financing' AND line IS NOT DISTINCT FROM 'deposit interest'
+               GROUP BY ALL) fi USING (period_start, period_end, org)
+    LEFT JOIN (SELECT period_start, period_end, org, sum(amount) AS s FROM pnl_ledgers
+               WHERE ledger = 'investing' AND line IS DISTINCT FROM 'leasing expenses'
+               GROUP BY ALL) iv USING (period_start, period_end, org)
+),
+stacked AS (
+    SELECT period_start, period_end, org, level1, level2, level3, line, amount FROM classified
+    UNION ALL
+    SELECT period_start, period_end, org,
+           CASE ledger WHEN 'sales' THEN 'Income' WHEN 'cogs' THEN 'Cost of sales'
+                       WHEN 'other_cost' THEN 'Selling expenses' ELSE 'Income' END,
+           CASE ledger WHEN 'sales' THEN 'Sales' WHEN 'cogs' THEN 'Finished goods'
+                       WHEN 'other_cost' THEN 'Cost of other sales' ELSE 'Other itemised' END,
+           '',
+           CASE ledger WHEN 'sales' THEN 'Sales' WHEN 'cogs' THEN 'Finished goods'
+                       WHEN 'other_cost' THEN 'Cost of other sales' ELSE 'Other itemised' END,
+           amount
+    FROM pnl_ledgers WHERE ledger IN ('sales', 'cogs', 'other_cost', 'other_income')
+    UNION ALL
+    SELECT period_start, period_end, org, 'Financing',
+           CASE WHEN line IS NOT DISTINCT FROM 'deposit interest' THEN 'Income' ELSE 'Expenses' END,
+           '', line, amount
+    FROM pnl_ledgers WHERE ledger = 'financing'
+    UNION ALL
+    SELECT period_start, period_end, org, 'Investing',
+           CASE WHEN line IS NOT DISTINCT FROM 'leasing expenses' THEN 'Expenses' ELSE 'Income' END,
+           '', line, amount
+    FROM pnl_ledgers WHERE ledger = 'investing'
+    UNION ALL
+    SELECT period_start, period_end, org, 'Income tax', '', '', line, amount
+    FROM pnl_ledgers WHERE ledger = 'tax'
+    UNION ALL
+    SELECT period_start, period_end, org, 'Income', 'Other', '', 'Other', residual FROM residual
+),
+consolidated AS (
+    SELECT period_start, period_end, org, level1, level2, level3, line,
+           sum(amount)::DOUBLE AS amount
+    FROM stacked WHERE amount IS NOT NULL
+    GROUP BY period_start, period_end, org, level1, level2, level3, line
+),
+totals AS (
+    SELECT period_start, period_end, org,
+           coalesce(sum(amount) FILTER (WHERE coalesce(level1 = 'Income' OR level2 = 'Income', false)), 0) AS income,
+           -coalesce(sum(amount) FILTER (WHERE NOT coalesce(level1 = 'Income' OR level2 = 'Income', false)), 0) AS expenses
+    FROM consolidated GROUP BY period_start, period_end, org
+),
+total_rows AS (
+    SELECT period_start, period_end, org, 'Income' AS level, income::DOUBLE AS amount FROM totals
+    UNION ALL
+    SELECT period_start, period_end, org, 'Expenses', expenses::DOUBLE FROM totals
+),
+statement AS (
+    SELECT * FROM consolidated
+    UNION ALL
+    SELECT period_start, period_end, org, 'Total profit', level, '', '', amount FROM total_rows
+)
+SELECT s.period_end, s.period_start, s.org, s.level1, s.level2, s.level3, s.line, s.amount,
+       coalesce((SELECT sum(p.amount) FROM statement p
+                 WHERE p.org = s.org AND p.level1 IS NOT DISTINCT FROM s.level1
+                   AND p.level2 IS NOT DISTINCT FROM s.level2
+                   AND p.level3 IS NOT DISTINCT FROM s.level3
+                   AND p.line IS NOT DISTINCT FROM s.line
+                   AND p.period_end = CAST(s.period_end - INTERVAL 12 MONTH AS DATE)), 0)::DOUBLE
+           AS prior_year_amount
+FROM statement s
