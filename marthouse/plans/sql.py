@@ -9,14 +9,22 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_ROOT = Path(__file__).resolve().parent
+_PACKAGE = Path(__file__).resolve().parent.parent
+
+
+def _files() -> list[Path]:
+    return sorted(_PACKAGE.glob("plans/*/*.sql")) + sorted(_PACKAGE.glob("streaming/*.sql"))
 
 
 def sql_text(domain: str, name: str) -> str:
-    """The reference SQL of query ``name`` in plans/<domain>/."""
-    return (_ROOT / domain / f"{name}.sql").read_text(encoding="utf-8")
+    """The reference SQL of query ``name`` kept in the folder ``domain``
+    (a folder of plans/, or streaming)."""
+    for path in _files():
+        if path.stem == name and path.parent.name == domain:
+            return path.read_text(encoding="utf-8")
+    raise FileNotFoundError(f"no reference SQL {domain}/{name}.sql")
 
 
 def available() -> dict[str, str]:
     """All reference SQL files as {query name: domain}."""
-    return {p.stem: p.parent.name for p in sorted(_ROOT.glob("*/*.sql"))}
+    return {p.stem: p.parent.name for p in _files()}
