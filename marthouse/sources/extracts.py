@@ -1,9 +1,10 @@
 """Staged extracts in Parquet or CSV, and database reads and appends.
 
 CSV is the fallback when columnar output is unavailable.  Its options are
-fixed so that a round trip keeps every value: NULL is written as an empty
-field and read back as NULL, an empty string is written as ``""`` and stays
-empty, quotes inside text are doubled,
+fixed so that a round trip keeps every value: NULL is written as the marker
+``\\N`` and read back as NULL, an empty string is written as ``""`` and stays
+empty (Spark would read an empty field as NULL if both used the empty text),
+quotes inside text are doubled,
 blanks around text are kept, and timestamps keep their microseconds.  Reads
 use FAILFAST, so a malformed file fails the job instead of yielding NULLs.
 """
@@ -24,6 +25,8 @@ CSV_OPTIONS = {
     "timestampFormat": TS_FORMAT,
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
+    # NULL marker distinct from the quoted empty string
+    "nullValue": "\\N",
 }
 
 
