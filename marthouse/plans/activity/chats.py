@@ -38,27 +38,41 @@ def first_response_times(messages: DataFrame) -> DataFrame:
 
     A client message opens a wait when the message before it (among client
     and operator messages of the chat, by sent_at then message_id) is not a
-    client message.  The wait ends at the next operator message.  The next
-    operator time is a running ``last`` over the chat in reverse order, which
-    Spark evaluates incrementally, so a long chat streams through its task
-    instead of being buffered whole.
+    client message.  The wait ends at the next operator message.
+
+    A busy chat is not sorted in one task: messages are ordered within
+    (chat, day) slices, and what crosses a slice boundary comes from a small
+    per-chat-day summary (the type of the day's last message and the day's
+    first operator message), ordered per chat over its days only.
     """
     talk = (messages.dropDuplicates(["message_id"])
-            .where(F.col("message_type").isin(config.CLIENT_MESSAGE, config.OPERATOR_MESSAGE)))
-    forward = Window.partitionBy("chat_id").orderBy("sent_at", "message_id")
-    backward = (Window.partitionBy("chat_id")
+            .where(F.col("message_type").isin(config.CLIENT_MESSAGE, config.OPERATOR_MESSAGE))
+            .withColumn("_day", F.to_date("sent_at")))
+    operator_at = F.when(F.col("message_type") == config.OPERATOR_MESSAGE, F.col("sent_at"))
+    days = (talk.groupBy("chat_id", "_day")
+            .agg(F.max_by("message_type", F.struct("sent_at", "message_id")).alias("_last_type"),
+                 F.min(operator_at).alias("_first_reply")))
+    by_day = Window.partitionBy("chat_id").orderBy("_day")
+    later_days = (Window.partitionBy("chat_id").orderBy(F.col("_day").desc())
+                  .rowsBetween(Window.unboundedPreceding, -1))
+    edges = days.select(
+        "chat_id", "_day",
+        F.lag("_last_type").over(by_day).alias("_type_before"),
+        F.last("_first_reply", ignorenulls=True).over(later_days).alias("_reply_after"))
+    forward = Window.partitionBy("chat_id", "_day").orderBy("sent_at", "message_id")
+    backward = (Window.partitionBy("chat_id", "_day")
                 .orderBy(F.col("sent_at").desc(), F.col("message_id").desc())
                 .rowsBetween(Window.unboundedPreceding, -1))
+    marked = (talk.join(edges, ["chat_id", "_day"])
+              .withColumn("_prev", F.coalesce(F.lag("message_type").over(forward),
+                                              F.col("_type_before")))
+              .withColumn("_reply", F.coalesce(F.last(operator_at, ignorenulls=True)
+                                               .over(backward), F.col("_reply_after"))))
     is_client = F.col("message_type") == config.CLIENT_MESSAGE
-    marked = (talk
-              .withColumn("_prev", F.lag("message_type").over(forward))
-              .withColumn("_reply", F.last(F.when(F.col("message_type") == config.OPERATOR_MESSAGE,
-                                                  F.col("sent_at")), ignorenulls=True)
-                          .over(backward)))
     waits = (marked.where(is_client & (F.col("_prev").isNull()
                                        | (F.col("_prev") != config.CLIENT_MESSAGE))
                           & F.col("_reply").isNotNull())
-             .select("chat_id", F.trunc(F.to_date("sent_at"), "MM").alias("month"),
+             .select("chat_id", F.trunc("_day", "MM").alias("month"),
                      ((F.unix_micros(F.col("_reply").cast("timestamp"))
                        - F.unix_micros(F.col("sent_at").cast("timestamp"))) / 1e6)
                      .alias("seconds")))
