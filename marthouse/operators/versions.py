@@ -13,7 +13,7 @@ def latest_version(df: DataFrame, key: str | Sequence[str], version: str) -> Dat
 
     Runs as a hash aggregate with ``max_by`` over a struct of the row, so the
     map side keeps one candidate per key before the shuffle (no sort, no
-    window).  Rows tied on key and version are identical by contract, so the
+    window).  Rows tied on key and version are copies in these exports, so the
     pick is deterministic.
     """
     keys = [key] if isinstance(key, str) else list(key)
