@@ -109,11 +109,11 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
-def in_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Rows of a batch in parts of about BLOCK bytes of text; a longer text stands alone."""
+def in_slices(batch: pa.RecordBatch, column: str, most: int = BLOCK) -> Iterator[pa.RecordBatch]:
+    """Rows of a batch in parts of about ``most`` bytes of text; a longer text stands alone."""
     texts = batch.column(column)
     sizes = np.diff(utf8_offsets(texts))
-    part = np.cumsum(sizes) // BLOCK
+    part = np.cumsum(sizes) // most
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for low, high in zip(cuts, cuts[1:]):
         if high > low:
@@ -129,11 +129,12 @@ def utf8_offsets(texts: pa.Array) -> np.ndarray:
 
 
 def add_columns(docs: DataFrame, added: StructType, text: str,
-                start: Callable[[], Callable[[pa.RecordBatch], list[pa.Array]]]) -> DataFrame:
+                start: Callable[[], Callable[[pa.RecordBatch], list[pa.Array]]],
+                most: int = BLOCK) -> DataFrame:
     """``docs`` with columns computed from batches of rows.
 
     ``start`` runs once in each task and returns the function that makes the new
-    columns of a batch.  A column of ``docs`` with the name of a new one, in
+    columns of a batch of about ``most`` bytes of text.  A column of ``docs`` with the name of a new one, in
     upper or lower case, is replaced.
     """
     new = {f.name.lower() for f in added}
@@ -146,7 +147,7 @@ def add_columns(docs: DataFrame, added: StructType, text: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
-            for part in in_slices(batch, text):
+            for part in in_slices(batch, text, most):
                 columns = part.columns[:len(kept)] + compute(part)
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
