@@ -31,6 +31,8 @@ DIMENSIONS, DIGITS = 4, 8
 PARTITION_TOKENS = 8_000_000
 # Distinct pieces of text whose ids a task keeps at hand.
 KEPT_PIECES = 1_000_000
+# Bytes of text tokenized at once; the more, the fewer pieces come up twice.
+ENCODED = 1 << 22
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 # Classes of bytes: 1 letters a-z, 2 digits, 3 marks, 4 white space; 0 joins with its neighbours.
@@ -177,7 +179,7 @@ def tokenized(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
 
         return compute
 
-    return add_columns(docs, added, text, start)
+    return add_columns(docs, added, text, start, ENCODED)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE) -> DataFrame:
