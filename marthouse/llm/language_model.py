@@ -180,7 +180,7 @@ def _merge_pairs(folder: str, bits: int):
                 added["tokens"] = np.add.reduceat(counts[order], starts)
                 added["types"] = np.diff(starts, append=len(order))
             words = words[order[starts]]
-            for number, at in _by_block((words >> np.uint64(WORD_BITS - bits)).astype(np.int64)):
+            for number, at in _by_block((words >> np.uint64(WORD_BITS - 2 * bits)).astype(np.int64)):
                 out.append((number, _packed(words[at]),
                             added[at].view(np.uint8).reshape(-1, WORD.itemsize).T.tobytes()))
         return _table(out, ["block", "words", "stats"])
@@ -283,7 +283,7 @@ class Reader:
     def word_stats(self, words: np.ndarray) -> np.ndarray:
         """Statistics of each of the sorted words."""
         out = np.zeros(len(words), WORD)
-        for block, at, place in self._find(words, WORD_BITS - self.model.bits, "words"):
+        for block, at, place in self._find(words, WORD_BITS - 2 * self.model.bits, "words"):
             out[at] = self._file("stats", block)[place]
         return out
 
