@@ -10,7 +10,7 @@ padding.
 from __future__ import annotations
 
 import os
-import zlib
+from collections.abc import Iterator
 from functools import cache
 from itertools import chain
 
@@ -27,10 +27,10 @@ from marthouse.session import new_work_dir
 SEQUENCE = 2048
 END_ID = 1
 DIMENSIONS, DIGITS = 4, 8
-# Sorted documents in one partition, about this many tokens.
-PARTITION_TOKENS = 8_000_000
+# Documents that are put in order in one partition, about.
+PARTITION_ROWS = 100_000
 # Distinct pieces of text whose ids a task keeps at hand.
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 700_000
 # Bytes of text tokenized at once; the more, the fewer pieces come up twice.
 ENCODED = 1 << 22
 
@@ -117,6 +117,12 @@ class Encoder:
         return out, np.diff(total[np.searchsorted(starts[full], offsets)])
 
 
+@cache
+def encoder(path: str) -> Encoder:
+    """One encoder for all tasks of a worker, so that pieces stay known."""
+    return Encoder(path)
+
+
 @cache
 def _directions() -> np.ndarray:
     """A fixed direction for each token id: +1 or -1 in every dimension, by its hash."""
@@ -162,58 +168,74 @@ def content_keys(ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def tokenized(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``ids`` (32-bit little-endian, an end id last), ``doc_tokens`` and ``place`` on the curve."""
+    """``docs`` with ``ids`` (16 bits each, an end id last), ``doc_tokens`` and ``place`` on the curve."""
     added = StructType([StructField("ids", BinaryType()), StructField("doc_tokens", LongType()),
                         StructField("place", LongType())])
+    if _tokenizers(tokenizer)[0].get_vocab_size() > 1 << 16:
+        raise ValueError("token ids must fit into 16 bits")
 
-    def start():
-        encoder = Encoder(tokenizer)
+    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+        ids, sizes = encoder(tokenizer).encode(batch.column(text))
+        places = content_keys(ids, sizes)
+        ids, sizes = np.insert(ids, np.cumsum(sizes), END_ID).astype("<u2"), sizes + 1
+        offsets = np.concatenate([[0], np.cumsum(sizes) * 2]).astype(np.int32)
+        packed = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+        return [packed, pa.array(sizes), pa.array(places)]
 
-        def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-            ids, sizes = encoder.encode(batch.column(text))
-            places = content_keys(ids, sizes)
-            ids, sizes = np.insert(ids, np.cumsum(sizes), END_ID).astype("<u4"), sizes + 1
-            offsets = np.concatenate([[0], np.cumsum(sizes) * 4]).astype(np.int32)
-            packed = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
-            return [packed, pa.array(sizes), pa.array(places)]
+    return add_columns(docs, added, text, lambda: compute, ENCODED)
 
-        return compute
 
-    return add_columns(docs, added, text, start, ENCODED)
+def lay_out(rows: DataFrame, folder: str) -> DataFrame:
+    """row and first, the tokens of all documents before it along the curve.
+
+    ``rows`` has row, doc_tokens and place.  Copies share a place; a hash beside
+    it spreads them over partitions.
+    """
+    (rows.withColumn("tie", F.xxhash64("row"))
+     .repartitionByRange(-(-rows.count() // PARTITION_ROWS) or 1, "place", "tie")
+     .sortWithinPartitions("place", "tie").select("row", "doc_tokens")
+     .withColumn("number", F.monotonically_increasing_id()).write.parquet(folder))
+    ordered = rows.sparkSession.read.parquet(folder).withColumn("part", F.shiftright("number", 33))
+    before = "sum({0}) OVER (PARTITION BY {1} ORDER BY {2} ROWS UNBOUNDED PRECEDING) - {0}"
+    parts = (ordered.groupBy("part").agg(F.sum("doc_tokens").alias("n"))
+             .selectExpr("part", before.format("n", "1", "part") + " AS part_first"))
+    return (ordered.selectExpr("row", "part", before.format("doc_tokens", "part", "number") + " AS first")
+            .join(parts, "part").selectExpr("row", "first + part_first AS first"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE) -> DataFrame:
     """A row for each piece of a document in a sequence.
 
-    Returns doc_id, start (tokens of the document before it), length, ids,
-    doc_tokens, sequence_id and offset (place in the sequence).  Null and empty
-    texts are their end id alone.
+    Returns doc_id, start (tokens of the document before it), length, ids (32
+    bits each, little-endian), doc_tokens, sequence_id and offset (place in the
+    sequence).  Null and empty texts are their end id alone.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "packing")
-    tokenized(docs.select("doc_id", "text"), tokenizer).drop("text").write.parquet(f"{folder}/tokens")
+    (tokenized(docs.select("doc_id", "text"), tokenizer).drop("text")
+     .withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/tokens"))
     tokens = spark.read.parquet(f"{folder}/tokens")
-    total = tokens.agg(F.sum("doc_tokens")).first()[0] or 0
-    # copies share a place, so a hash beside it lets them spread over partitions
-    (tokens.withColumn("tie", F.xxhash64("doc_id", F.substring("ids", 1, 64)))
-     .repartitionByRange(-(-total // PARTITION_TOKENS) or 1, "place", "tie")
-     .sortWithinPartitions("place", "tie").drop("place", "tie")
-     .withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/sorted"))
-    rows = spark.read.parquet(f"{folder}/sorted").withColumn("part", F.shiftright("row", 33))
-    before = "coalesce(sum({0}) OVER (PARTITION BY {1} ORDER BY {2} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
-    parts = (rows.groupBy("part").agg(F.sum("doc_tokens").alias("n"))
-             .selectExpr("part", before.format("n", "1", "part") + " AS part_first"))
-    first = (rows.select("row", "part", "doc_tokens").selectExpr("row", "part", before.format("doc_tokens", "part", "row") + " AS first")
-             .join(parts, "part").selectExpr("row", "first + part_first AS first"))
-    cut = F.explode(F.sequence(F.floor(F.col("first") / sequence),
-                               F.floor((F.col("first") + F.col("doc_tokens") - 1) / sequence)))
-    start = F.greatest(F.col("sequence_id") * sequence - F.col("first"), F.lit(0))
-    end = F.least((F.col("sequence_id") + 1) * sequence - F.col("first"), F.col("doc_tokens"))
-    return (rows.join(first, "row").withColumn("sequence_id", cut)
-            .withColumns({"start": start, "length": end - start})
-            .select("doc_id", "start", "length",
-                    F.substring("ids", (F.col("start") * 4 + 1).cast("int"), (F.col("length") * 4).cast("int")).alias("ids"),
-                    "doc_tokens", "sequence_id", (F.col("first") + F.col("start") - F.col("sequence_id") * sequence).alias("offset")))
+    first = lay_out(tokens.select("row", "doc_tokens", "place"), f"{folder}/order")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size, first = (batch.column(n).to_numpy() for n in ("doc_tokens", "first"))
+            pieces = (first + size - 1) // sequence - first // sequence + 1
+            row = np.repeat(np.arange(len(size)), pieces)
+            number = first[row] // sequence + np.arange(len(row)) - (np.cumsum(pieces) - pieces)[row]
+            start = np.maximum(number * sequence - first[row], 0)
+            end = np.minimum((number + 1) * sequence - first[row], size[row])
+            ids = [np.frombuffer(x.as_buffer(), "<u2") for x in batch.column("ids")]
+            parts = [ids[k][a:b].astype("<u4").tobytes() for k, a, b in zip(row.tolist(), start.tolist(), end.tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(row)), pa.array(start), pa.array(end - start),
+                 pa.array(parts, pa.binary()), pa.array(size[row]), pa.array(number),
+                 pa.array(first[row] + start - number * sequence)],
+                names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+
+    return (tokens.select("doc_id", "ids", "doc_tokens", "row").join(first, "row").drop("row")
+            .mapInArrow(cut, f"doc_id {dict(docs.dtypes)['doc_id']}, start long, length long, ids binary, "
+                             "doc_tokens long, sequence_id long, offset long"))
 
 
 def document_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

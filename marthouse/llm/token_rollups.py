@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from marthouse.llm.packing import ENCODED, Encoder
+from marthouse.llm.packing import ENCODED, encoder
 from marthouse.llm.text import add_columns
 from marthouse.session import new_work_dir
 
@@ -27,12 +27,11 @@ GROUP = ["source", "lang", "tokenizer"]
 def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     """``docs`` with ``tokens`` of each whole text and the name of the tokenizer; null texts have none."""
 
-    def start():
-        encoder = Encoder(tokenizer)
-        return lambda batch: [pa.array(encoder.encode(batch.column(text))[1].astype(np.int64))]
+    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+        return [pa.array(encoder(tokenizer).encode(batch.column(text))[1].astype(np.int64))]
 
     version = os.path.splitext(os.path.basename(tokenizer))[0]
-    return (add_columns(docs, StructType([StructField("tokens", LongType())]), text, start, ENCODED)
+    return (add_columns(docs, StructType([StructField("tokens", LongType())]), text, lambda: compute, ENCODED)
             .withColumn("tokenizer", F.lit(version)))
 
 
