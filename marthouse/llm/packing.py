@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from marthouse.llm.text import add_columns, mix, utf8
 from marthouse.session import new_work_dir
@@ -46,18 +47,23 @@ _CLASS[ord("'")] = 0
 
 @cache
 def _tokenizers(path: str) -> tuple[Tokenizer, Tokenizer]:
-    """The tokenizer, and one for single words of the letters a-z, which need no preparation."""
+    """The tokenizer, and one without its preparation of texts, for pieces that are plain words."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     whole, bare = Tokenizer.from_file(path), Tokenizer.from_file(path)
-    bare.normalizer = bare.pre_tokenizer = None
+    bare.normalizer, bare.pre_tokenizer = None, ByteLevel(add_prefix_space=False, use_regex=False)
     return whole, bare
 
 
 def _encoded(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All ids in order, and the number of ids of each text."""
-    ids = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    return np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum())), sizes
+    encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+    return np.fromiter(chain.from_iterable(x.ids for x in encoded), np.uint32, int(sizes.sum())), sizes
+
+
+def _is_word(piece: str) -> bool:
+    """Lower-case Latin letters only, which the tokenizer leaves as they are and never splits."""
+    return piece.isalpha() and (piece.isascii() or piece.islower() and max(piece) < "\u0250")
 
 
 class Encoder:
@@ -81,9 +87,10 @@ class Encoder:
         if len(self.known) > KEPT_PIECES:
             self._forget()
         new = [x for x in pieces if x not in self.known]
-        words = [x for x in new if x.isascii() and x.isalpha()]
-        others = [x for x in new if not (x.isascii() and x.isalpha())]
-        for tokenizer, new in ((self.bare, words), (self.tokenizer, others)):
+        parts: tuple[list[str], list[str]] = ([], [])
+        for piece in new:
+            parts[_is_word(piece)].append(piece)
+        for tokenizer, new in zip((self.tokenizer, self.bare), parts):
             ids, sizes = _encoded(tokenizer, new)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             self.pool, self.sizes = np.concatenate([self.pool, ids]), np.concatenate([self.sizes, sizes])
