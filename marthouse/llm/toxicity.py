@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from marthouse.llm.labels import remainder, training_labels
 from marthouse.llm.text import PLAIN_WORDS, add_columns, distinct, joined, word_hashes
 
 BITS = 20
+BIAS = 1 << BITS  # feature that every text has
 FOLDS = 5
 SCORED = StructType([StructField("score", DoubleType()), StructField("predicted", IntegerType())])
 
@@ -68,33 +68,32 @@ def learn_weights(docs: DataFrame, labels: DataFrame, label: str = "toxic", most
     """
     known = training_labels(labels, label, FOLDS, most)
     shards = -(-known.count() // shard_rows) or 1
-    rows = (docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
+    rows = (docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(known), "doc_id")
             .withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards))))
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                _, found = features(batch.column("text").slice(k, 1))
+                row = batch.slice(k, 1)
+                found = np.append(distinct(features(row.column("text"))[1]), np.uint64(BIAS)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("shard").slice(k, 1), batch.column("label").slice(k, 1),
-                     pa.array([distinct(found).astype(np.int32)], pa.list_(pa.int32()))],
-                    names=["shard", "label", "features"])
-
-    def learn(rows: pd.DataFrame) -> pd.DataFrame:
-        model = Ftrl((1 << BITS) + 1)
-        bias = np.array([1 << BITS])
-        order = np.random.default_rng(7)
-        rows = [(np.concatenate([f, bias]), y) for f, y in zip(rows["features"], rows["label"])]
-        rows.sort(key=lambda row: (len(row[0]), row[0].tobytes()))  # the same on every run
+                    [*(row.column(n) for n in ("shard", "doc_id", "label")), pa.array([found], pa.list_(pa.int32()))],
+                    names=["shard", "doc_id", "label", "features"])
+
+    def learn(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("doc_id").combine_chunks()  # the same order on every run
+        label, lists = rows["label"].to_numpy(), rows["features"].combine_chunks()
+        found, at = lists.values.to_numpy(), lists.offsets.to_numpy()
+        model, order = Ftrl(BIAS + 1), np.random.default_rng(7)
         for _ in range(passes):
-            for k in order.permutation(len(rows)):
-                model.learn(*rows[k])
+            for k in order.permutation(len(label)):
+                model.learn(found[at[k]:at[k + 1]], label[k])
         weights = model.weights()
         at = np.flatnonzero(weights)
-        return pd.DataFrame({"feature": at, "weight": weights[at] / shards})
+        return pa.table([pa.array(at), pa.array(weights[at] / shards)], names=["feature", "weight"])
 
-    found = (rows.mapInArrow(shorten, "shard long, label int, features array<int>")
-             .groupBy("shard").applyInPandas(learn, "feature long, weight double")
+    found = (rows.mapInArrow(shorten, "shard long, doc_id long, label int, features array<int>")
+             .groupBy("shard").applyInArrow(learn, "feature long, weight double")
              .groupBy("feature").agg(F.sum("weight").alias("weight")).orderBy("feature").toPandas())
     return found["feature"].to_numpy(), found["weight"].to_numpy()
 
@@ -110,7 +109,7 @@ def score_toxicity(docs: DataFrame, weights: tuple[np.ndarray, np.ndarray],
 
     def start():
         at, values = sent.value
-        table = np.zeros((1 << BITS) + 1)
+        table = np.zeros(BIAS + 1)
         table[at] = values
 
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -120,7 +119,7 @@ def score_toxicity(docs: DataFrame, weights: tuple[np.ndarray, np.ndarray],
             # a feature counts once in a text
             once = distinct((owner[hits].astype(np.uint64) << np.uint64(BITS)) | found[hits])
             total = np.bincount((once >> np.uint64(BITS)).astype(np.int64),
-                                table[once & np.uint64((1 << BITS) - 1)], len(texts)) + table[-1]
+                                table[once & np.uint64(BIAS - 1)], len(texts)) + table[-1]
             score = 1 / (1 + np.exp(-np.clip(total, -500, 500)))
             return [pa.array(score), pa.array((score >= 0.5).astype(np.int32))]
 
