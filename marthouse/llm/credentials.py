@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from marthouse.llm.text import add_columns, in_slices
+from marthouse.llm.text import add_columns, bound_batches, in_slices
 from marthouse.session import cut_lineage
 
 ASSIGN, ACCESS, HEX, FORMAT = KINDS = ("assign", "access", "hex", "format")
@@ -183,6 +183,7 @@ def learn_formats(docs: DataFrame, most: int = 2_000, text: str = "text") -> dic
                 yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.string()) for k in (0, 1)],
                                                  names=["kind", "value"])
 
+    bound_batches(docs.sparkSession)
     labelled = cut_lineage(docs.select(F.col(f"`{text}`")).mapInArrow(run, "kind string, value string").distinct())
     out = {}
     for kind in (ASSIGN, ACCESS, HEX):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from marthouse.llm.text import PLAIN_WORDS, add_columns, distinct, in_slices, runs, word_hashes
+from marthouse.llm.text import PLAIN_WORDS, add_columns, bound_batches, distinct, in_slices, runs, word_hashes
 
 WINDOW = 10
 SHINGLE = 5
@@ -79,6 +79,7 @@ def _filled(shingles: np.ndarray) -> np.ndarray:
 
 def count_shingles(docs: DataFrame, wanted: dict[int, np.ndarray]) -> dict[int, int]:
     """How often all documents together have each wanted shingle; ``wanted`` is by length."""
+    bound_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast({k: (v, _filled(v)) for k, v in wanted.items()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from marthouse.llm.labels import remainder
-from marthouse.llm.text import add_columns, distinct, in_slices, joined, word_hashes
+from marthouse.llm.text import add_columns, bound_batches, distinct, in_slices, joined, word_hashes
 from marthouse.session import new_work_dir
 
 FOLDS = 10
@@ -223,6 +223,7 @@ def discounts(counts: np.ndarray) -> np.ndarray:
 
 def train_model(texts: DataFrame, folder: str) -> Model:
     """Count all pairs of the column ``text`` and store the model in ``folder``, which must be shared."""
+    bound_batches(texts.sparkSession)
     folder = shared_path(folder)
     os.makedirs(folder, exist_ok=True)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

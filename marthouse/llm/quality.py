@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from marthouse.llm.labels import remainder, training_labels
-from marthouse.llm.text import add_columns, in_slices, utf8, word_hashes
+from marthouse.llm.text import add_columns, bound_batches, in_slices, utf8, word_hashes
 
 BITS = 12
 FOLDS = 5
@@ -70,6 +70,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def fit_voters(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int = 4_000,
                dimensions: int = 64) -> Voters:
     """Latent space and labelled vectors of at most ``most`` labelled documents outside fold 0."""
+    bound_batches(docs.sparkSession)
     known = training_labels(labels, label, FOLDS, most)
     rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
 

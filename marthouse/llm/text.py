@@ -10,13 +10,18 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 # Bytes of text handled at once; a longer text is still read whole, in blocks of this size.
 BLOCK = 1 << 18
 
+# Rows with whole texts that go to a Python worker at once, at most; Spark's default
+# of 10,000 would hold tens of MB in the JVM and in the worker for each task.
+BATCH_ROWS = 2_500
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _SPACE = b" \t\n\r\x0b\x0c"
 # Translation tables: A-Z become a-z and every byte between words becomes a blank.
@@ -128,6 +133,12 @@ def utf8_offsets(texts: pa.Array) -> np.ndarray:
     return offsets[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Lower the session's number of rows in an Arrow batch to what suits whole texts."""
+    if not 0 < int(spark.conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(_BATCH_SETTING, BATCH_ROWS)
+
+
 def add_columns(docs: DataFrame, added: StructType, text: str,
                 start: Callable[[], Callable[[pa.RecordBatch], list[pa.Array]]],
                 most: int = BLOCK) -> DataFrame:
@@ -137,6 +148,7 @@ def add_columns(docs: DataFrame, added: StructType, text: str,
     columns of a batch of about ``most`` bytes of text.  A column of ``docs`` with the name of a new one, in
     upper or lower case, is replaced.
     """
+    bound_batches(docs.sparkSession)
     new = {f.name.lower() for f in added}
     kept = [f for f in docs.schema if f.name.lower() not in new]
     names = [f.name for f in kept] + added.names

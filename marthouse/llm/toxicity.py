@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from marthouse.llm.labels import remainder, training_labels
-from marthouse.llm.text import PLAIN_WORDS, add_columns, distinct, joined, word_hashes
+from marthouse.llm.text import PLAIN_WORDS, add_columns, bound_batches, distinct, joined, word_hashes
 
 BITS = 20
 BIAS = 1 << BITS  # feature that every text has
@@ -66,6 +66,7 @@ def learn_weights(docs: DataFrame, labels: DataFrame, label: str = "toxic", most
     Learns from at most ``most`` labelled documents outside fold 0, in shards of
     about ``shard_rows``.
     """
+    bound_batches(docs.sparkSession)
     known = training_labels(labels, label, FOLDS, most)
     shards = -(-known.count() // shard_rows) or 1
     rows = (docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(known), "doc_id")
