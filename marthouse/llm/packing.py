@@ -22,7 +22,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from marthouse.llm.text import add_columns, mix, utf8
+from marthouse.llm.text import add_columns, mix, span_hashes, utf8
 from marthouse.session import new_work_dir
 
 SEQUENCE = 2048
@@ -75,26 +75,30 @@ class Encoder:
 
     def __init__(self, path: str):
         self.tokenizer, self.bare = _tokenizers(path)
-        self._forget()
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}  # number of each piece
-        self.pool, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int64)
-
-    def _numbers(self, pieces: list[str]) -> np.ndarray:
-        """Number of each piece; new ones are tokenized."""
-        if len(self.known) > KEPT_PIECES:
-            self._forget()
-        new = [x for x in pieces if x not in self.known]
-        parts: tuple[list[str], list[str]] = ([], [])
-        for piece in new:
-            parts[_is_word(piece)].append(piece)
-        for tokenizer, new in zip((self.tokenizer, self.bare), parts):
-            ids, sizes = _encoded(tokenizer, new)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.pool, self.sizes = np.concatenate([self.pool, ids]), np.concatenate([self.sizes, sizes])
-        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        """Known pieces: their sorted hashes, and where in the pool the ids of each begin and how many there are."""
+        self.keys, self.pool = np.empty(0, np.uint64), np.empty(0, np.uint32)
+        self.first, self.sizes = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
+        """Tokenize pieces and add them under their sorted hashes."""
+        words = np.fromiter(map(_is_word, pieces), np.bool_, len(pieces))
+        first, sizes = np.empty(len(keys), np.int64), np.empty(len(keys), np.int64)
+        for tokenizer, at in ((self.bare, words), (self.tokenizer, ~words)):
+            ids, sizes[at] = _encoded(tokenizer, [pieces[k] for k in np.flatnonzero(at).tolist()])
+            first[at] = len(self.pool) + np.cumsum(sizes[at]) - sizes[at]
+            self.pool = np.concatenate([self.pool, ids])
+        at = np.searchsorted(self.keys, keys)
+        self.keys, self.first, self.sizes = (np.insert(a, at, b) for a, b in (
+            (self.keys, keys), (self.first, first), (self.sizes, sizes)))
+
+    def _known(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros(len(keys), np.bool_)
+        return self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] == keys
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text; null texts have none."""
@@ -108,20 +112,26 @@ class Encoder:
         cut[1:-1] = (left != right) & ((np.minimum(left, right) > 0) | (np.maximum(left, right) == 4))
         cut[offsets] = True
         kept = kind != 4  # white space only separates
-        places = np.concatenate([[0], np.cumsum(kept)])
-        starts = np.flatnonzero(cut)
-        ends = places[starts]
-        full = np.flatnonzero(np.diff(ends))
-        pieces = pa.LargeStringArray.from_buffers(
-            len(full), pa.py_buffer(np.append(ends[full], places[-1]).astype(np.int64)),
-            pa.py_buffer(data[kept].tobytes())).dictionary_encode()
-        which = self._numbers(pieces.dictionary.to_pylist())[pieces.indices.to_numpy(zero_copy_only=False)]
-        each = self.sizes[which]
-        ends = np.cumsum(each)
-        first = (np.cumsum(self.sizes) - self.sizes)[which]
-        out = self.pool[np.repeat(first - ends + each, each) + np.arange(int(each.sum()))]
+        bounds = np.flatnonzero(cut)
+        places = np.concatenate([[0], np.cumsum(kept, dtype=np.int32)])[bounds].astype(np.int64)
+        full = np.flatnonzero(np.diff(places))
+        data, starts, ends = data[kept], places[full], places[full + 1]
+        keys = span_hashes(data, starts, ends)
+        order = np.argsort(keys)
+        groups = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        distinct = keys[order[groups]]
+        if len(self.keys) > KEPT_PIECES:
+            self._forget()
+        new = np.flatnonzero(~self._known(distinct))
+        raw, at = data.tobytes(), order[groups[new]]
+        self._learn(distinct[new], [raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
+        which = np.empty(len(keys), np.int64)
+        which[order] = np.repeat(np.searchsorted(self.keys, distinct), np.diff(groups, append=len(keys)))
+        sizes = self.sizes[which]
+        ends = np.cumsum(sizes)
+        out = self.pool[np.repeat(self.first[which] - ends + sizes, sizes) + np.arange(int(sizes.sum()))]
         total = np.concatenate([[0], ends])
-        return out, np.diff(total[np.searchsorted(starts[full], offsets)])
+        return out, np.diff(total[np.searchsorted(bounds[full], offsets)])
 
 
 @cache

@@ -85,16 +85,10 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends
 
 
-def word_hashes(texts: pa.Array, table: bytes = SPACED_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of every text in order, and the number of words of each text.
-
-    A null text has no words.
-    """
-    data, offsets = utf8(texts)
-    data = np.frombuffer(data.translate(table), np.uint8)
-    starts, ends = word_bounds(data, offsets)
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of each span; spans are in order and do not overlap."""
     hashes, k = np.empty(len(starts), np.uint64), 0
-    while k < len(starts):  # blocks end between words
+    while k < len(starts):  # blocks end between spans
         last = max(k + 1, int(np.searchsorted(ends, starts[k] + BLOCK)))
         low, high = starts[k], ends[last - 1]
         power, inverse = _powers_to(int(high - low) + 1)
@@ -103,7 +97,18 @@ def word_hashes(texts: pa.Array, table: bytes = SPACED_WORDS) -> tuple[np.ndarra
         at = starts[k:last] - low
         hashes[k:last] = (sums[ends[k:last] - low] - sums[at]) * inverse[at]
         k = last
-    return mix(hashes), np.diff(np.searchsorted(starts, offsets))
+    return mix(hashes)
+
+
+def word_hashes(texts: pa.Array, table: bytes = SPACED_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of every text in order, and the number of words of each text.
+
+    A null text has no words.
+    """
+    data, offsets = utf8(texts)
+    data = np.frombuffer(data.translate(table), np.uint8)
+    starts, ends = word_bounds(data, offsets)
+    return span_hashes(data, starts, ends), np.diff(np.searchsorted(starts, offsets))
 
 
 def runs(hashes: np.ndarray, length: int) -> np.ndarray:
