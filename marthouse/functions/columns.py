@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -94,3 +96,12 @@ def round_double(c, digits: int) -> Column:
     """Half-to-even rounding of a double at ``digits`` places: rint(x * 10^d) / 10^d."""
     scale = 10.0 ** digits
     return F.rint(col_(c).cast("double") * F.lit(scale)) / F.lit(scale)
+
+
+def moment(value: dt.date | dt.datetime | str) -> Column:
+    """A date or time of day as a timestamp without zone, the type of all stored times.
+
+    A plain literal of a Python datetime would be an instant and move with the
+    time zone of the process.
+    """
+    return F.lit(str(value)).cast("timestamp_ntz")

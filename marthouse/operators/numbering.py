@@ -1,38 +1,32 @@
 """Dense row numbers over a whole table in a global order, without one-task windows.
 
 ``row_number() over (order by ...)`` with no partition moves every row into a
-single task.  Here the table is range-partitioned and sorted by the order
-columns; each sorted partition numbers its rows locally and adds the number of
-rows in all earlier partitions.  Only one count per partition (a frame as
-small as the partition count) is broadcast.
+single task.  Here the table is range-partitioned, sorted and stored once; each
+row keeps its partition and its place there, and gets the number of rows in all
+earlier partitions on top.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marthouse.session import cut_lineage
+
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_id") -> DataFrame:
-    """``df`` with ``name`` = 1, 2, ... in the given total order.
+    """``df`` with ``name`` = 1, 2, ... in the given order; ties are numbered in any order.
 
-    The order must be total (ties would be numbered arbitrarily).  The sorted
-    frame is evaluated twice (counts, then numbers); range partition bounds are
-    sampled with a fixed seed, so both evaluations agree.
+    The sorted rows are checkpointed before they are counted: a second sort may
+    cut its partitions elsewhere, and counts and places must be of the same ones.
     """
-    sorted_df = (df.sort(*order)
-                 .withColumn("_part", F.spark_partition_id())
-                 .withColumn("_pos", F.monotonically_increasing_id()))
-    counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"),
-                                            F.min("_pos").alias("_first"))
-    offsets = counts.select(
-        "_part", "_first",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_before"))
-    numbered = sorted_df.join(F.broadcast(offsets), "_part")
-    return numbered.select(
-        *df.columns,
-        (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_pos") - F.col("_first") + 1)
-        .cast("bigint").alias(name))
+    placed = cut_lineage(df.sort(*order).withColumn("_place", F.monotonically_increasing_id()))
+    # the id holds the partition above its lower 33 bits and the place in it below
+    placed = placed.withColumn("_part", F.shiftright("_place", 33))
+    before = (placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+              .selectExpr("_part", "sum(_n) OVER (ORDER BY _part) - _n AS _before"))
+    place = F.col("_place") - F.shiftleft("_part", 33)
+    return (placed.join(before, "_part")
+            .select(*df.columns, (F.col("_before") + place + 1).cast("bigint").alias(name)))

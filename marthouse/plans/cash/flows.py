@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marthouse import config
+from marthouse.functions.columns import moment
 from marthouse.sources.tables import Sources
 
 
@@ -80,7 +81,7 @@ def account_daily_balances(balances: DataFrame, movements: DataFrame,
     produced by exploding those ranges: no dense sort, no per-day self-join.
     """
     end = end or calendar_end(movements, balances)
-    first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
+    first, last = moment(start).cast("date"), moment(end).cast("date")
     accounts = (balances.select("org", merged_account().alias("account"))
                 .unionByName(movements.select("org", merged_account().alias("account")))
                 .distinct())
@@ -122,7 +123,7 @@ def cash_flow_and_balances(movements: DataFrame, balances: DataFrame, articles:
     without being merged.
     """
     end = end or calendar_end(movements, balances)
-    first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
+    first, last = moment(start).cast("date"), moment(end).cast("date")
     categorised = movement_category(unique_movements(movements), articles)
     flows = (_flow_sums(categorised.where(F.to_date("moved_at").between(first, last)))
              .select("day", "org", "category",

@@ -13,6 +13,6 @@ j AS (
 SELECT order_id, line_no, CAST(line_total AS DOUBLE) AS line_total,
        CAST(CASE WHEN cert > 0 THEN
                  CASE WHEN n = 0 THEN 0
-                      ELSE line_total - CAST(cert / n AS DECIMAL(22,6)) END
+                      ELSE line_total - CAST(cert / n AS DECIMAL(28,12)) END
             ELSE line_total END AS DOUBLE) AS net_total
 FROM j

@@ -29,6 +29,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marthouse.functions.columns import moment
 from marthouse.operators.allocation import allocate_evenly
 from marthouse.plans.retail.base import sold_lines_with_orders
 from marthouse.plans.retail.monthly import DEFAULT_AS_OF_DATE
@@ -55,7 +56,7 @@ def daily_store_revenue(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def dense_history(daily: DataFrame, as_of: dt.date) -> DataFrame:
     """Every store's days from its first sale to the day before ``as_of``, with
     revenue (0 on days without sales), a running sum and the trailing rates."""
-    last = F.date_sub(F.lit(as_of).cast("date"), 1)
+    last = F.date_sub(moment(as_of).cast("date"), 1)
     past = daily.where(F.col("day") <= last)
     spans = past.groupBy("store").agg(F.min("day").alias("_first"))
     calendar = spans.select("store", F.explode(F.sequence("_first", last)).alias("day"))
@@ -99,7 +100,7 @@ def store_revenue_forecast(orders: DataFrame, lines: DataFrame,
     daily = daily_store_revenue(orders, lines)
     history = dense_history(daily, as_of)
     assembler, model = fit_rate_model(training_examples(history))
-    day = F.lit(as_of).cast("date")
+    day = moment(as_of).cast("date")
     month_start = F.trunc(day, "MM")
     month_end = F.last_day(day)
     next_end = F.last_day(F.add_months(month_start, 1))

@@ -11,7 +11,7 @@ j AS (
     WHERE o.certificate_amount >= 0 AND o.created_at >= TIMESTAMP '2025-11-15 00:00:00'
 ), n AS (
     SELECT j.*, CASE WHEN cert > 0 THEN
-                    CASE WHEN n = 0 THEN 0 ELSE line_total - CAST(cert / n AS DECIMAL(22,6)) END
+                    CASE WHEN n = 0 THEN 0 ELSE line_total - CAST(cert / n AS DECIMAL(28,12)) END
                 ELSE line_total END AS net
     FROM j
 )

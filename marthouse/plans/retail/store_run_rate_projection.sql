@@ -20,7 +20,7 @@ WITH o AS (
 ), n AS (
     SELECT j.*, CASE WHEN coalesce(certificate_amount, 0) > 0 THEN
                     CASE WHEN cnt = 0 THEN 0
-                         ELSE line_total - CAST(certificate_amount / cnt AS DECIMAL(22,6)) END
+                         ELSE line_total - CAST(certificate_amount / cnt AS DECIMAL(28,12)) END
                 ELSE line_total END AS net
     FROM (SELECT j.*, count(item_id) OVER (PARTITION BY order_id) AS cnt FROM j
           WHERE coalesce(certificate_amount, 0) >= 0) j
