@@ -1,7 +1,7 @@
 """Streaming jobs over the order export: keyed upsert and daily store revenue.
 
 The export delivers re-exports and later edits of an order in any order.
-``upsert_orders`` keeps the newest version per order in a keyed table.
+``run_orders_upsert`` keeps the newest version per order in a keyed table.
 ``run_store_daily_revenue`` keeps daily order counts and revenue per store
 current as edits arrive: each batch writes, per store and day, the change it
 causes (the replaced version of an order is taken out, the new one put in),
@@ -14,21 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marthouse.sources.schemas import SALES_ORDERS
-from marthouse.streaming.storage import (bucket_of, has_buckets, merge_newest, newest_per_key,
-                                         path_exists, read_keyed, stream_table)
+from marthouse.streaming.storage import (add_versions, newest_per_key, path_exists, read_keyed,
+                                         stream_table)
 
 ORDER_KEY = "order_id"
 VERSION = "modified_at"
-# Hash buckets of the keyed order table; a batch rewrites the buckets it touches.
-ORDER_BUCKETS = 64
 
 
 def run_orders_upsert(spark: SparkSession, base: str, target: str, checkpoint: str,
-                      buckets: int = ORDER_BUCKETS,
                       max_files_per_trigger: int | None = None) -> None:
     """Stream the order export into the keyed table ``target`` until caught up."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_newest(batch, target, ORDER_KEY, VERSION, buckets, batch_id)
+        add_versions(batch, target, ORDER_KEY, VERSION, batch_id)
 
     query = (stream_table(spark, base, "sales_orders", max_files_per_trigger)
              .writeStream.foreachBatch(upsert)
@@ -39,7 +36,7 @@ def run_orders_upsert(spark: SparkSession, base: str, target: str, checkpoint: s
 
 def read_orders(spark: SparkSession, target: str) -> DataFrame:
     columns = [f.name for f in SALES_ORDERS.fields]
-    return read_keyed(spark, target, SALES_ORDERS.simpleString()).select(*columns)
+    return read_keyed(spark, target, SALES_ORDERS.simpleString(), ORDER_KEY, VERSION).select(*columns)
 
 
 def _contribution(df: DataFrame, sign: int) -> DataFrame:
@@ -69,29 +66,20 @@ def daily_changes(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def run_store_daily_revenue(spark: SparkSession, base: str, root: str, checkpoint: str,
-                            buckets: int = ORDER_BUCKETS,
                             max_files_per_trigger: int | None = None) -> None:
     """Stream the order export, keeping ``root``/changes and ``root``/orders current.
 
-    Per batch: the changes are computed against the stored orders and written
-    under the batch id (once: a replayed batch whose changes are already
-    written keeps them, since the orders may already hold its versions), then
-    the orders are merged.  Both steps are safe to repeat.
+    Per batch: the changes are computed against the orders of earlier batches
+    and written under the batch id, then the batch's versions are stored.  A
+    replayed batch meets the same earlier orders, so it writes the same again.
     """
     orders_path = f"{root}/orders"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changes_path = f"{root}/changes/batch={batch_id}"
-        if not path_exists(spark, f"{changes_path}/_SUCCESS"):
-            fresh = batch.withColumn("bucket", bucket_of(ORDER_KEY, buckets))
-            if has_buckets(spark, orders_path):
-                stored = (spark.read.parquet(orders_path)
-                          .join(fresh.select("bucket").distinct(), "bucket", "left_semi")
-                          .join(fresh.select(ORDER_KEY).distinct(), ORDER_KEY, "left_semi"))
-            else:
-                stored = spark.createDataFrame([], SALES_ORDERS)
-            daily_changes(batch, stored).write.mode("overwrite").parquet(changes_path)
-        merge_newest(batch, orders_path, ORDER_KEY, VERSION, buckets, batch_id)
+        stored = read_keyed(spark, orders_path, SALES_ORDERS.simpleString(), ORDER_KEY, VERSION,
+                            before=batch_id, keys=batch.select(ORDER_KEY).distinct())
+        daily_changes(batch, stored).write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
+        add_versions(batch, orders_path, ORDER_KEY, VERSION, batch_id)
 
     query = (stream_table(spark, base, "sales_orders", max_files_per_trigger)
              .writeStream.foreachBatch(apply)

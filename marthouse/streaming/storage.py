@@ -40,12 +40,6 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder that the calling job created in this run."""
-    fs, hpath = _fs(spark, path)
-    fs.delete(hpath, True)
-
-
 def stream_table(spark: SparkSession, base: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A source table read as a stream of the files arriving in its folder.
@@ -83,16 +77,7 @@ def read_snapshot(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{done[-1]}")
 
 
-# --- keyed tables: merge by key ------------------------------------------------
-
-def has_buckets(spark: SparkSession, target: str) -> bool:
-    """Whether the keyed table at ``target`` holds any bucket yet."""
-    return any(name.startswith("bucket=") for name in child_names(spark, target))
-
-
-def bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
+# --- keyed tables: batches of versions, the newest of each key counts ----------
 
 def newest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """One row per key: the one with the greatest ``order`` value."""
@@ -102,33 +87,26 @@ def newest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
             .select(key, *[F.col(f"_row.{c}").alias(c) for c in cols]))
 
 
-def merge_newest(batch: DataFrame, target: str, key: str, order: str, buckets: int,
-                 batch_id: int) -> None:
-    """Upsert ``batch`` into the keyed table at ``target``.
+def add_versions(batch: DataFrame, target: str, key: str, order: str, batch_id: int) -> None:
+    """Store the newest version of each key in ``batch`` under the batch's own folder.
+
+    Nothing that is stored already is rewritten: a batch costs what it holds, a
+    stop leaves all earlier batches whole, and a replay replaces its own folder.
+    """
+    newest_per_key(batch, key, order).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+
+def read_keyed(spark: SparkSession, target: str, schema: str, key: str, order: str,
+               before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+    """The newest stored version of each key.
 
-    The table is partitioned by a hash bucket of the key.  Only the buckets
-    the batch touches are read (partition pruning), merged with the batch by
-    keeping the greatest ``order`` per key (a stored row is replaced only by a
-    strictly newer one; equal versions are copies), staged, and written back
-    with dynamic partition overwrite.  Replaying a batch reproduces the same
-    table, because the merge rule is idempotent.
+    ``before`` leaves out that batch and later ones; ``keys`` restricts the keys.
     """
-    spark = batch.sparkSession
-    fresh = newest_per_key(batch, key, order).withColumn("bucket", bucket_of(key, buckets))
-    if has_buckets(spark, target):
-        touched = fresh.select("bucket").distinct()
-        stored = spark.read.parquet(target).join(touched, "bucket", "left_semi")
-        merged = newest_per_key(stored.unionByName(fresh), key, order)
-    else:
-        merged = fresh
-    stage = f"{target}_staging/batch={batch_id}"
-    merged.write.mode("overwrite").parquet(stage)
-    (spark.read.parquet(stage).repartition("bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target))
-    remove_own_folder(spark, stage)
-
-
-def read_keyed(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    if not has_buckets(spark, target):
+    if not any(name.startswith("batch=") for name in child_names(spark, target)):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(target).drop("bucket")
+    stored = spark.read.parquet(target)
+    if before is not None:
+        stored = stored.where(F.col("batch") < before)
+    if keys is not None:
+        stored = stored.join(keys, key, "left_semi")
+    return newest_per_key(stored.drop("batch"), key, order)

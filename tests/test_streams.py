@@ -61,13 +61,13 @@ def test_orders_upsert_resumes_and_replays(spark, small_dir):
     src, target, ck = f"{work}/src", f"{work}/orders", f"{work}/ck"
     _deliver(src, "sales_orders", chunks[0], 0)
     _deliver(src, "sales_orders", chunks[1], 1)
-    orders.run_orders_upsert(spark, src, target, ck, buckets=4, max_files_per_trigger=1)
+    orders.run_orders_upsert(spark, src, target, ck, max_files_per_trigger=1)
     _deliver(src, "sales_orders", chunks[2], 2)
     _deliver(src, "sales_orders", chunks[3], 3)
     _deliver(src, "sales_orders", chunks[1], 4)   # a file delivered twice
-    orders.run_orders_upsert(spark, src, target, ck, buckets=4, max_files_per_trigger=1)
+    orders.run_orders_upsert(spark, src, target, ck, max_files_per_trigger=1)
     _forget_last_commit(ck)
-    orders.run_orders_upsert(spark, src, target, ck, buckets=4, max_files_per_trigger=1)
+    orders.run_orders_upsert(spark, src, target, ck, max_files_per_trigger=1)
     assert_same(orders.read_orders(spark, target), duck_over(small_dir),
                 sql.sql_text("streaming", "orders_upsert_stream"))
 
@@ -78,12 +78,12 @@ def test_store_daily_revenue_applies_late_edits_once(spark, small_dir):
     src, root, ck = f"{work}/src", f"{work}/out", f"{work}/ck"
     _deliver(src, "sales_orders", chunks[0], 0)
     _deliver(src, "sales_orders", chunks[1], 1)
-    orders.run_store_daily_revenue(spark, src, root, ck, buckets=4, max_files_per_trigger=1)
+    orders.run_store_daily_revenue(spark, src, root, ck, max_files_per_trigger=1)
     _forget_last_commit(ck)
     _deliver(src, "sales_orders", chunks[2], 2)
     _deliver(src, "sales_orders", chunks[0], 3)   # re-export of old versions
     _deliver(src, "sales_orders", chunks[3], 4)
-    orders.run_store_daily_revenue(spark, src, root, ck, buckets=4, max_files_per_trigger=1)
+    orders.run_store_daily_revenue(spark, src, root, ck, max_files_per_trigger=1)
     assert_same(orders.read_store_daily_revenue(spark, root), duck_over(small_dir),
                 sql.sql_text("streaming", "store_daily_revenue_stream"))
 
