@@ -29,11 +29,6 @@ def first_word(c) -> Column:
     return F.substring_index(col_(c), " ", 1)
 
 
-def round_half_even(c, digits: int) -> Column:
-    """Half-to-even rounding; exact on decimals."""
-    return F.bround(col_(c), digits)
-
-
 def money(c, digits: int = 2) -> Column:
     """Round a decimal half to even and hand it out as a double."""
     return F.bround(col_(c), digits).cast("double")
@@ -57,10 +52,6 @@ def month_end(c) -> Column:
     return F.last_day(F.to_date(col_(c)))
 
 
-def days_in_month(c) -> Column:
-    return F.dayofmonth(F.last_day(F.to_date(col_(c))))
-
-
 def whole_months_between(earlier, later) -> Column:
     """Signed number of complete months from ``earlier`` to ``later`` (dates).
 
@@ -75,23 +66,6 @@ def whole_months_between(earlier, later) -> Column:
     return F.when(b >= a, months).otherwise(-months).cast("long")
 
 
-def zero_if_null(c) -> Column:
-    return F.coalesce(col_(c), F.lit(0))
-
-
-def is_flag_zero(c) -> Column:
-    """True only for a flag equal to 0; NULL fails."""
-    return F.coalesce(col_(c) == 0, F.lit(False))
-
-
-def contains_any(c, fragments) -> Column:
-    """Case-sensitive substring match against any fragment; NULL text is False."""
-    cond = F.lit(False)
-    for frag in fragments:
-        cond = cond | F.coalesce(F.instr(col_(c), frag) > 0, F.lit(False))
-    return cond
-
-
 def round_double(c, digits: int) -> Column:
     """Half-to-even rounding of a double at ``digits`` places: rint(x * 10^d) / 10^d."""
     scale = 10.0 ** digits

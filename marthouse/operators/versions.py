@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 def latest_version(df: DataFrame, key: str | Sequence[str], version: str) -> DataFrame:
     """One row per key: the row with the greatest ``version`` value.
 
-    Runs as a hash aggregate with ``max_by`` over a struct of the row, so the
-    map side keeps one candidate per key before the shuffle (no sort, no
-    window).  Rows tied on key and version are copies in these exports, so the
-    pick is deterministic.
+    One ``max_by`` per column: the map side keeps one candidate per key before
+    the shuffle, and columns that the caller never uses are not even read.  Rows
+    tied on key and version are copies in these exports, so the pick is
+    deterministic.
     """
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in df.columns if c not in keys]
-    picked = (df.groupBy(*keys)
-              .agg(F.max_by(F.struct(*others), F.col(version)).alias("_row")))
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
+    return (df.groupBy(*keys).agg(*[F.max_by(c, version).alias(c) for c in others])
+            .select(*df.columns))
 
 
 def distinct_rows(df: DataFrame, cluster_by: str | None = None) -> DataFrame:

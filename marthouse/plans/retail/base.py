@@ -10,11 +10,10 @@ Every retail mart starts from the same two cleaned inputs:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marthouse import config
-from marthouse.functions.columns import is_flag_zero
 from marthouse.operators.versions import distinct_rows, latest_version
 
 
@@ -30,16 +29,28 @@ def unique_lines(lines: DataFrame) -> DataFrame:
 
 def sold(lines: DataFrame) -> DataFrame:
     """Lines that are not returns: both return flags equal 0 (NULL fails)."""
-    return lines.where(is_flag_zero("is_return") & is_flag_zero("is_return_sn"))
+    return lines.where((F.col("is_return") == 0) & (F.col("is_return_sn") == 0))
 
 
 def sold_lines_with_orders(orders: DataFrame, lines: DataFrame,
-                           order_filter=None) -> DataFrame:
-    """Sold, deduplicated lines inner-joined to the latest order versions."""
-    heads = latest_orders(orders)
+                           order_filter: Column | None = None,
+                           created: Column | None = None) -> DataFrame:
+    """Sold, deduplicated lines inner-joined to the latest order versions.
+
+    ``order_filter`` applies to the latest version of an order, and so does
+    ``created``, a range of ``created_at``.  The range is also a filter of the
+    scan: orders without any version in it, and their lines, are left out before
+    anything else is shuffled.
+    """
+    if created is None:
+        heads, rows = latest_orders(orders), unique_lines(lines)
+    else:
+        ids = orders.where(created).select("order_id")
+        heads = latest_orders(orders.join(ids, "order_id", "left_semi")).where(created)
+        rows = distinct_rows(lines.join(ids, "order_id", "left_semi"))
     if order_filter is not None:
         heads = heads.where(order_filter)
-    return sold(unique_lines(lines)).join(heads, "order_id", "inner")
+    return sold(rows).join(heads, "order_id", "inner")
 
 
 def root_folder_ids(items: DataFrame, root_name: str) -> DataFrame:

@@ -34,14 +34,6 @@ def _options(extra: dict) -> dict:
     return {k: v for k, v in {**CSV_OPTIONS, **extra}.items() if v is not None}
 
 
-def parquet_write(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    df.write.mode(mode).option("compression", "snappy").parquet(path)
-
-
-def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def csv_write(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Headed CSV extract with quoting that keeps NULL and '' apart."""
     df.write.mode(mode).options(**_options({"quoteAll": "false"})).csv(path)

@@ -17,7 +17,7 @@ from marthouse.sources.tables import Sources
 def _wape(spark, folder, as_of):
     src = Sources(spark, folder)
     daily = forecast.daily_store_revenue(src.sales_orders, src.sales_lines)
-    result = forecast.store_revenue_forecast(src.sales_orders, src.sales_lines, as_of)
+    result = forecast.store_revenue_forecast(src.sales_orders, src.sales_lines, src.sales_plans, as_of)
     month = F.trunc(F.lit(as_of), "MM")
     actual = (daily.where(F.trunc("day", "MM") == month)
               .groupBy("store").agg(F.sum("revenue").alias("actual")))
@@ -44,3 +44,13 @@ def test_forecast_columns_and_one_row_per_store(spark, sf_dir):
                               "forecast_month_end", "forecast_next_month",
                               "run_rate_month_end"]
     assert result.count() == result.select("store").distinct().count()
+
+
+def test_short_history_is_forecast_from_the_days_there_are(spark, sf_dir):
+    src = Sources(spark, sf_dir)
+    as_of = dt.date(2024, 1, 11)
+    rows = forecast.store_revenue_forecast(src.sales_orders, src.sales_lines, src.sales_plans, as_of).collect()
+    daily = forecast.daily_store_revenue(src.sales_orders, src.sales_lines).where(F.col("day") < F.lit(as_of))
+    want = {r["store"]: r["total"] / (as_of - r["first"]).days
+            for r in daily.groupBy("store").agg(F.sum("revenue").alias("total"), F.min("day").alias("first")).collect()}
+    assert {r["store"]: r["daily_rate"] for r in rows} == pytest.approx(want)
