@@ -195,12 +195,14 @@ def learn_formats(docs: DataFrame, most: int = 2_000, text: str = "text") -> dic
 
 def find_secrets(text: str, formats: dict[str, Automaton]) -> list[Secret]:
     """Known secrets of a text and, apart from them, strings that fit a learned format."""
-    found = known_secrets(text)
-    taken = [(s.start, s.end) for s in found]
+    known = known_secrets(text)
+    found, passed, taken = list(known), 0, 0  # known secrets that begin before a string ends, and their last end
     for m in _CANDIDATE.finditer(text):
         value = m[0]
-        if (_DIGIT.search(value) and _LETTER.search(value)
-                and not any(a < m.end() and m.start() < b for a, b in taken)
+        while passed < len(known) and known[passed].start < m.end():
+            taken = max(taken, known[passed].end)
+            passed += 1
+        if (taken <= m.start() and _DIGIT.search(value) and _LETTER.search(value)
                 and any(f.likelihood(value) >= f.least > -math.inf for f in formats.values())):
             found.append(Secret(FORMAT, *m.span(), value))
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))

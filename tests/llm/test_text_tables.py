@@ -55,6 +55,31 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def plain_kneser_ney(tokens):
+    """Chance of a word after another, by the textbook formulas; None stands for a word never seen."""
+    pairs = collections.Counter((a, b) for t in tokens for a, b in zip(["\n", *t], t))
+    before = collections.Counter(b for _, b in pairs)
+
+    def discount(counts):
+        n = [max(sum(c == k for c in counts), 1e-9) for k in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        by = [0] + [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0), k) for k in (1, 2, 3)]
+        return lambda c: by[min(c, 3)]
+
+    of_pair, of_word = discount(pairs.values()), discount(before.values())
+    rest = sum(map(of_word, before.values())) / len(pairs)
+    context, saved = collections.Counter(), collections.Counter()
+    for (a, _), n in pairs.items():
+        context[a] += n
+        saved[a] += of_pair(n)
+
+    def chance(a, b):
+        alone = (before[b] - of_word(before[b])) / len(pairs) + rest / (len(before) + 1)
+        return (pairs[a, b] - of_pair(pairs[a, b]) + saved[a] * alone) / context[a] if context[a] else alone
+
+    return chance
+
+
 def test_model_is_a_distribution_and_matches_plain_counts(spark, tmp_path):
     texts = odd_texts()
     docs = texts_of(spark, texts)
@@ -67,10 +92,13 @@ def test_model_is_a_distribution_and_matches_plain_counts(spark, tmp_path):
         own = tokens[row["doc_id"]]
         assert row["n_tokens"] == row["n_known"] == len(own)
         assert row["base_score"] == pytest.approx(sum(math.log10((counts[w] + 0.1) / total) for w in own))
-    # chances of all words, and of an unknown one, after the start of a text
-    probes = texts_of(spark, [w for w in counts if w != "\n"] + ["neverseen"])
-    reader = language_model.Reader(model)
-    assert probes.count() == model.words and reader.word_stats(np.array([1], np.uint64))["tokens"][0] == len(texts)
+    chance = plain_kneser_ney(tokens)
+    for word in counts:
+        assert sum(chance(word, w) for w in [*counts, None]) == pytest.approx(1)
+    probes = [*texts, "la neverseen mer", "neverseen", "x1 x1 AND"]
+    for row in language_model.score_texts(texts_of(spark, probes), model).collect():
+        own = [*(probes[row["doc_id"]] or "").lower().split(), "\n"]
+        assert row["score"] == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip(["\n", *own], own)))
     assert language_model.train_model(docs.limit(0), str(tmp_path / "none")).tokens == 0
 
 
