@@ -4,8 +4,8 @@ Every row gets a key of 32 hex digits: the hash of its text, then a hash of the
 row, so equal texts stand together and even a text that is repeated in a third of
 all rows can be cut.  Splitters are found by counting: each round adds up the
 exact bytes under every probe, a longer beginning of the key, and only the
-intervals that hold a splitter are probed again.  Then each row moves once, to its
-place in its shard.
+intervals that hold a splitter are probed again.  Then each whole row moves once, to
+the folder of its shard.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marthouse.session import cut_lineage
+from marthouse.session import cut_lineage, new_work_dir
 
 SHARDS = 16
 # Bytes by which a splitter may miss its place, as a share of a shard.
@@ -24,8 +24,6 @@ TOLERANCE = 0.002
 # Hex digits by which each round lengthens a probe.
 STEP = 3
 KEY_DIGITS = 32
-# Rows that are numbered together, about; each part of a shard is one group of a window.
-PART_ROWS = 50_000
 
 
 def _hex(number: Column) -> Column:
@@ -72,34 +70,41 @@ def find_splitters(keyed: DataFrame, shards: int, tolerance: float) -> list[str]
 
 def shard_rows(rows: DataFrame, content: str, size: Column, shards: int = SHARDS,
                tolerance: float = TOLERANCE) -> DataFrame:
-    """``rows`` with ``size``, ``shard`` and ``slot``, the place in the shard, from 0 without gaps.
+    """``rows`` from the files of their shards, with ``size``, ``shard`` and ``slot``.
 
-    Shards hold near equal sums of ``size``.  Rows of equal ``content`` share a
-    shard unless that would make it uneven.  Columns of ``rows`` with those three
-    names are replaced.
+    Shards hold near equal sums of ``size``; ``slot`` is the place in the shard,
+    from 0 without gaps.  Rows of equal ``content`` share a shard unless that
+    would make it uneven.  Columns of ``rows`` with those three names are replaced.
+
+    ``rows`` is read twice, first for keys and sizes alone, and must come in the
+    same order both times, as from files.
     """
-    # a checkpoint gives every row a number that stays the same in all rounds
-    keyed = cut_lineage(rows.withColumn("size", size.cast("long"))
-                        .withColumn("_text", _hex(F.xxhash64(content))).drop(content))
-    keyed = keyed.withColumn("key", F.concat("_text", _hex(F.xxhash64(F.monotonically_increasing_id()))))
-    splitters = find_splitters(keyed, shards, tolerance)
-    shard = sum((F.when(F.col("key") >= s, 1).otherwise(0) for s in splitters), F.lit(0))
-    parts = -(-keyed.count() // PART_ROWS) or 1
-    placed = (keyed.withColumn("shard", shard.cast("int"))
-              .withColumn("_part", F.pmod(F.xxhash64("key"), F.lit(parts))))
-    counts = placed.groupBy("shard", "_part").agg(F.count(F.lit(1)).alias("n"))
-    within = "row_number() OVER (PARTITION BY shard, _part ORDER BY key)"
-    before = counts.selectExpr("shard", "_part", "sum(n) OVER (PARTITION BY shard ORDER BY _part) - n AS _before")
-    return (placed.withColumn("_row", F.expr(within)).join(before, ["shard", "_part"])
-            .withColumn("slot", F.col("_before") + F.col("_row") - 1)
-            .drop("_part", "_row", "_before", "_text", "key"))
+    spark = rows.sparkSession
+    keyed = rows.withColumn("_key", F.concat(_hex(F.xxhash64(content)),
+                                             _hex(F.xxhash64(F.monotonically_increasing_id()))))
+    splitters = find_splitters(cut_lineage(keyed.select(F.col("_key").alias("key"), size.cast("long").alias("size"))),
+                               shards, tolerance)
+    shard = sum((F.when(F.col("_key") >= s, 1).otherwise(0) for s in splitters), F.lit(0))
+    folder = new_work_dir(spark, "shards")
+    # adaptive execution splits a large shard over several tasks and files
+    placed = keyed.withColumn("shard", shard.cast("int")).drop("_key", "slot").hint("rebalance", F.col("shard"))
+    placed.write.partitionBy("shard").parquet(folder)
+    stored = (spark.read.schema(placed.schema).parquet(folder)
+              .withColumns({"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")}))
+    before = (stored.groupBy("shard", "_file").agg(F.count(F.lit(1)).alias("n"))
+              .selectExpr("shard", "_file", "sum(n) OVER (PARTITION BY shard ORDER BY _file) - n AS _before"))
+    return (stored.join(F.broadcast(before), ["shard", "_file"])
+            .withColumns({"size": size.cast("long"), "slot": F.col("_before") + F.col("_row")})
+            .drop("_file", "_row", "_before"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents in shards of near equal bytes; a null text has none, and each row counts one more."""
+    """All documents in shards of near equal bytes; a null text has none, and each row counts one more.
+
+    Size and checksum are those of the text that is stored in the shard.
+    """
     text = F.col("text")
-    docs = (spark.read.parquet(f"{folder}/documents.parquet")
-            .select("doc_id", "text", F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32")))
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     return (shard_rows(docs, "text", F.coalesce(F.octet_length(text), F.lit(0)) + 1)
-            .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-                    F.lit(None).cast("int").alias("grown_shard")))
+            .select("doc_id", "size", F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"),
+                    F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")))

@@ -116,6 +116,20 @@ def test_shards_are_even_and_slots_have_no_gaps(spark):
     assert sharding.shard_rows(docs.limit(0), "text", F.lit(1)).count() == 0
 
 
+def test_whole_rows_are_stored_in_their_shards(spark):
+    docs = texts_of(spark, odd_texts() * 5)
+    rows = sharding.shard_rows(docs, "text", F.coalesce(F.octet_length("text"), F.lit(0)) + 1, shards=4)
+    got = {r["doc_id"]: r for r in rows.collect()}
+    assert {k: (r["text"], r["row"]) for k, r in got.items()} == {
+        r["doc_id"]: (r["text"], r["row"]) for r in docs.collect()}
+    assert all(r["size"] == len((r["text"] or "").encode()) + 1 for r in got.values())
+    folder = rows.inputFiles()[0].split("/shard=")[0]
+    for shard in range(4):
+        stored = spark.read.parquet(f"{folder}/shard={shard}").select("doc_id", "text").collect()
+        assert {r["doc_id"]: r["text"] for r in stored} == {
+            k: r["text"] for k, r in got.items() if r["shard"] == shard}
+
+
 def test_search_matches_all_products_with_ties(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 64)
     rng = np.random.default_rng(6)
