@@ -2,13 +2,15 @@
 
 A change is signed: a new document counts +1, a deleted one -1, and a revised one
 both, once with its old and once with its new count.  Each batch of changes is
-stored as its sums by group under its own name, so committing a batch again
-replaces it and never counts twice.  The totals are the sums over all batches.
+stored as its sums by group under its own name.  A batch that is committed again is
+stored beside its earlier sums, and only the last commit of each batch counts.  The
+totals are the sums over all batches.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from functools import reduce
 
 import numpy as np
@@ -20,8 +22,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 from marthouse.llm.packing import ENCODED, encoder
 from marthouse.llm.text import add_columns
 from marthouse.session import new_work_dir
+from marthouse.streaming.storage import path_exists
 
 GROUP = ["source", "lang", "tokenizer"]
+STORED = "source string, lang string, tokenizer string, documents long, tokens long, commit string, batch string"
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
@@ -44,18 +48,33 @@ def signed_changes(inserted: DataFrame | None = None, deleted: DataFrame | None
     return reduce(DataFrame.unionByName, parts)
 
 
+def _stored(spark: SparkSession, folder: str) -> DataFrame:
+    """Sums of all commits; the names of later commits of a batch are greater."""
+    return spark.read.schema(STORED).parquet(folder).withColumn("commit", F.coalesce("commit", F.lit("")))
+
+
 def commit_batch(folder: str, batch: str, changes: DataFrame) -> None:
-    """Store the sums of a batch; the same name replaces what an earlier try has left."""
-    (changes.groupBy(*GROUP)
-     .agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
-     .withColumn("batch", F.lit(batch)).coalesce(1)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(folder))
+    """Store the sums of a batch; they replace those of earlier commits of the same name, even if there are none."""
+    spark = changes.sparkSession
+    last = None
+    if path_exists(spark, folder):
+        last = _stored(spark, folder).where(F.col("batch") == batch).agg(F.max("commit")).first()[0]
+    number = int(last.split("-")[0]) + 1 if last else 1
+    sums = changes.groupBy(*GROUP).agg(F.sum("sign").alias("documents"),
+                                       F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
+    # a row of zeros stands for the commit where no sums do
+    mark = spark.range(1).select(*[F.lit(None).cast("string").alias(n) for n in GROUP],
+                                 *[F.lit(0).cast("long").alias(n) for n in ("documents", "tokens")])
+    (sums.unionByName(mark)
+     .withColumns({"commit": F.lit(f"{number:09d}-{uuid.uuid4().hex}"), "batch": F.lit(batch)}).coalesce(1)
+     .write.mode("append").partitionBy("batch").parquet(folder))
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """source, lang, tokenizer, documents and tokens over all batches; groups without documents are gone."""
-    schema = "source string, lang string, tokenizer string, documents long, tokens long, batch string"
-    return (spark.read.schema(schema).parquet(folder).groupBy(*GROUP)
+    stored = _stored(spark, folder)
+    last = stored.groupBy("batch").agg(F.max("commit").alias("commit"))
+    return (stored.join(last, ["batch", "commit"]).groupBy(*GROUP)
             .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
             .where("documents != 0 OR tokens != 0"))
 

@@ -193,3 +193,11 @@ def test_batches_of_changes_count_once(spark, tmp_path):
         token_rollups.commit_batch(folder, "2", token_rollups.signed_changes(
             deleted=first.where("tokens = 3"), revised=(old, new)))
     assert [tuple(r) for r in token_rollups.token_totals(spark, folder).collect()] == [("a", "en", "t", 2, 14)]
+
+
+def test_an_empty_batch_replaces_its_earlier_sums(spark, tmp_path):
+    rows = spark.createDataFrame([("a", "en", "t", 5)], "source string, lang string, tokenizer string, tokens long")
+    folder = str(tmp_path / "rollup")
+    for batch, changes in (("1", rows), ("2", rows), ("2", rows.limit(0))):
+        token_rollups.commit_batch(folder, batch, token_rollups.signed_changes(inserted=changes))
+    assert [tuple(r) for r in token_rollups.token_totals(spark, folder).collect()] == [("a", "en", "t", 1, 5)]
