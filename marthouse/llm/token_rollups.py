@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from marthouse.llm.labels import remainder
 from marthouse.llm.packing import ENCODED, encoder
 from marthouse.llm.text import add_columns
-from marthouse.session import new_work_dir
+from marthouse.session import cut_lineage, new_work_dir
 from marthouse.streaming.storage import path_exists
 
 GROUP = ["source", "lang", "tokenizer"]
@@ -79,14 +80,35 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
             .where("documents != 0 OR tokens != 0"))
 
 
+def document_batches(docs: DataFrame, tokenizer: str) -> list[tuple[str, DataFrame]]:
+    """Names and changes of batches that end at ``docs`` (doc_id, source, lang, text), in order of commit.
+
+    A tenth of the documents arrives as drafts, the first half of the text without
+    a language, and another tenth arrives twice.  The corrections revise the
+    drafts and delete the second copies; they are delivered twice.
+    """
+    draft = (docs.where(remainder("doc_id", 10) == 0)
+             .withColumns({"lang": F.lit(None).cast("string"),
+                           "text": F.left("text", (F.length("text") / 2).cast("int"))}))
+    versions = docs.withColumn("is_draft", F.lit(False)).unionByName(draft.withColumn("is_draft", F.lit(True)))
+    counted = cut_lineage(count_tokens(versions, tokenizer).drop("text"))
+    drafts, whole = counted.where("is_draft"), counted.where("NOT is_draft")
+    revised, copies = (whole.where(remainder("doc_id", 10) == k) for k in (0, 1))
+    corrections = signed_changes(deleted=copies, revised=(drafts, revised))
+    return [("arrivals", signed_changes(inserted=drafts.unionByName(whole.where(remainder("doc_id", 10) != 0)))),
+            ("copies", signed_changes(inserted=copies)),
+            ("corrections", corrections), ("corrections", corrections)]
+
+
 def document_token_totals(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Totals after all documents came in as one batch of a new rollup.
+    """Totals of all documents after they came into a new rollup in batches, with revisions and deletes.
 
     ``tokenizers`` is the folder of the tokenizer file; the environment variable
     TOKENIZER_DIR names it otherwise.
     """
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("source", "lang", "text")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "lang", "text")
     rollup = new_work_dir(spark, "token-rollup")
-    commit_batch(rollup, "documents", signed_changes(inserted=count_tokens(docs, path)))
+    for batch, changes in document_batches(docs, path):
+        commit_batch(rollup, batch, changes)
     return token_totals(spark, rollup)

@@ -201,3 +201,18 @@ def test_an_empty_batch_replaces_its_earlier_sums(spark, tmp_path):
     for batch, changes in (("1", rows), ("2", rows), ("2", rows.limit(0))):
         token_rollups.commit_batch(folder, batch, token_rollups.signed_changes(inserted=changes))
     assert [tuple(r) for r in token_rollups.token_totals(spark, folder).collect()] == [("a", "en", "t", 1, 5)]
+
+
+def test_documents_come_in_batches_and_their_totals_remain(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "source", "lang", "text")
+    batches = token_rollups.document_batches(docs, TOKENIZER)
+    names = [name for name, _ in batches]
+    assert len(names) > len(set(names)) > 2
+    assert {r["sign"] for _, changes in batches for r in changes.select("sign").distinct().collect()} == {1, -1}
+    tokenizer, want = packing.Encoder(TOKENIZER).tokenizer, collections.defaultdict(lambda: [0, 0])
+    for row in docs.collect():
+        total = want[row["source"], row["lang"], "word_bpe_49k"]
+        total[0] += 1
+        total[1] += len(tokenizer.encode(row["text"] or "", add_special_tokens=False).ids)
+    got = token_rollups.document_token_totals(spark, small_dir, os.path.dirname(TOKENIZER)).collect()
+    assert {tuple(r)[:3]: list(r)[3:] for r in got} == want
