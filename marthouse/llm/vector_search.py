@@ -78,6 +78,12 @@ def _blocks(rows: DataFrame, size: int, vector: str) -> DataFrame:
     return rows.mapInArrow(run, f"ids array<long>, {vector} binary")
 
 
+def numbered_blocks(vectors: DataFrame, parts: int) -> DataFrame:
+    """Blocks of the index; ``part`` is the partition of a block, so that blocks spread evenly over the tasks."""
+    return _blocks(vectors.repartition(parts), BLOCK_ROWS, "vectors").withColumn(
+        "part", F.pmod(F.spark_partition_id(), F.lit(parts)))
+
+
 def nearest_vectors(vectors: DataFrame, queries: Column, best: int = BEST) -> DataFrame:
     """query_id, rank, vec_id, score: for each row that ``queries`` selects, the best other rows.
 
@@ -88,8 +94,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, best: int = BEST) -> Da
     """
     spark = vectors.sparkSession
     parts = max(1, -(-vectors.count() // BLOCK_ROWS))
-    block = _blocks(vectors.repartition(parts), BLOCK_ROWS, "vectors").withColumn(
-        "part", F.pmod(F.monotonically_increasing_id(), F.lit(parts)))
+    block = numbered_blocks(vectors, parts)
     asked = _blocks(vectors.where(queries).dropDuplicates(["vec_id"]), QUERY_ROWS, "queries").select(
         F.col("ids").alias("query_ids"), "queries", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
 

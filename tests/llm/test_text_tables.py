@@ -145,6 +145,14 @@ def test_search_matches_all_products_with_ties(spark, monkeypatch):
     assert got == want
 
 
+def test_blocks_of_vectors_spread_over_all_parts(spark):
+    rows = spark.range(1280).select(F.col("id").alias("vec_id"), F.array("id", "id").alias("vector"))
+    for parts in (12, 64):
+        blocks = vector_search.numbered_blocks(rows, parts).select("part", F.size("ids").alias("n")).collect()
+        assert sum(r["n"] for r in blocks) == 1280
+        assert {r["part"] for r in blocks} == set(range(parts))
+
+
 def test_incomplete_vectors_take_no_part(spark):
     rows = spark.createDataFrame([(0, [0.5, -0.001]), (1, [float("nan"), 1.0]), (2, None), (3, [None, 1.0])],
                                  "vec_id long, embedding array<float>")
