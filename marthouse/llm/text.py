@@ -26,6 +26,7 @@ _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _SPACE = b" \t\n\r\x0b\x0c"
 # Translation tables: A-Z become a-z and every byte between words becomes a blank.
 SPACED_WORDS = _LOWER.translate(bytes.maketrans(_SPACE, b" " * len(_SPACE)))
+CASED_WORDS = bytes.maketrans(_SPACE, b" " * len(_SPACE))  # the same words in their own case
 _MARKS = bytes(b for b in range(128) if not chr(b).isalnum())
 PLAIN_WORDS = _LOWER.translate(bytes.maketrans(_MARKS, b" " * len(_MARKS)))
 
