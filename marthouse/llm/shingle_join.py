@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -238,6 +238,21 @@ def first_shingles(segments: DataFrame, similarity: int = SIMILARITY) -> DataFra
             .withColumn("place", F.col("_before") + F.col("_place")).drop("_before", "_place"))
 
 
+def rarest_shingles(segments: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """set_key, label, size, shingle and its place, for the first shingles when those of the fewest sets come first.
+
+    Only the sets of ``segments`` count.  A passage of many sets comes last in
+    this order, so it seldom brings two of them together.
+    """
+    own = segments.select("set_key", "label", "size", "single", F.explode("shingles").alias("shingle"))
+    shared = own.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    rank = F.row_number().over(Window.partitionBy("set_key").orderBy(F.col("n").asc_nulls_first(), "shingle"))
+    return (own.join(shared, "shingle", "left")
+            .withColumn("place", F.col("single") + rank - 1)
+            .where((F.col("place") <= F.col("size") - F.ceil(similarity * F.col("size") / F.lit(100))) & (F.col("n") > 1))
+            .select("set_key", "label", "size", "shingle", "place"))
+
+
 def set_groups(segments: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """set_key and label, equal for sets that links between similar sets connect."""
     firsts = first_shingles(segments, similarity)
@@ -250,18 +265,17 @@ def set_groups(segments: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     labels = cut_lineage(component_labels(nodes, similar_pairs(pairs, segments, similarity)))
 
     # what is left: sets with a common first shingle in different groups
-    placed = firsts.join(labels.withColumnRenamed("node", "set_key"), "set_key")
-    mixed = (placed.groupBy("shingle")
-             .agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                  F.min_by("label", F.struct("alone", "set_key")).alias("main"))
-             .where("low < high").select("shingle", "main"))
-    placed = cut_lineage(placed.join(mixed, "shingle").select("shingle", "main", "set_key", "size", "place", "label"))
-    a, b = placed.where("label <> main").alias("a"), placed.alias("b")
+    placed = firsts.select("set_key", "shingle").join(labels.withColumnRenamed("node", "set_key"), "set_key")
+    mixed = (placed.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+             .where("low < high").select("shingle"))
+    left = cut_lineage(placed.join(mixed, "shingle").select("set_key", "label").distinct())
+    rarest = cut_lineage(rarest_shingles(segments.join(left, "set_key"), similarity))
+    a, b = rarest.alias("a"), rarest.alias("b")
     most = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    rest = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") != F.col("b.label"))
+    rest = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.set_key") < F.col("b.set_key"))
+                   & (F.col("a.label") != F.col("b.label"))
                    & _enough(most, F.col("a.size"), F.col("b.size"), similarity))
-            .select(F.least("a.set_key", "b.set_key").alias("u"), F.greatest("a.set_key", "b.set_key").alias("v"))
-            .distinct())
+            .select(F.col("a.set_key").alias("u"), F.col("b.set_key").alias("v")).distinct())
     ends = [labels.select(F.col("node").alias(end), F.col("label").alias(f"of_{end}")) for end in ("u", "v")]
     joined = (similar_pairs(rest, segments, similarity).join(ends[0], "u").join(ends[1], "v")
               .select(F.col("of_u").alias("u"), F.col("of_v").alias("v")))
