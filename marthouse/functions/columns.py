@@ -29,6 +29,11 @@ def first_word(c) -> Column:
     return F.substring_index(col_(c), " ", 1)
 
 
+def plain_name(c) -> Column:
+    """Lower-case text without outer spaces and with single inner ones."""
+    return F.regexp_replace(F.trim(F.lower(col_(c))), " +", " ")
+
+
 def money(c, digits: int = 2) -> Column:
     """Round a decimal half to even and hand it out as a double."""
     return F.bround(col_(c), digits).cast("double")

@@ -11,7 +11,7 @@ SELECT m.period_start, m.period_end, m.org, m.sales, m.cogs, m.margin,
        CASE WHEN m.sales <> 0 THEN 100.0 * m.margin / m.sales END AS margin_pct,
        p.margin AS prior_margin
 FROM margins m
-LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY org, period_end) AS ended FROM margins) p
+LEFT JOIN margins p
     ON p.org = m.org
+    AND p.period_start = CAST(m.period_start - INTERVAL 12 MONTH AS DATE)
     AND p.period_end = CAST(m.period_end - INTERVAL 12 MONTH AS DATE)
-    AND (p.ended = 1 OR p.period_start = CAST(m.period_start - INTERVAL 12 MONTH AS DATE))

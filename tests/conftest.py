@@ -66,3 +66,10 @@ def duck_odd(odd_dir):
     con = duck_over(odd_dir)
     yield con
     con.close()
+
+
+@pytest.fixture(scope="session")
+def duck_small(small_dir):
+    con = duck_over(small_dir)
+    yield con
+    con.close()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marthouse import config
 from marthouse.plans import sql
-from marthouse.plans.loads import jobs, quality
+from marthouse.plans.loads import jobs, quality, references
 from marthouse.plans.retail import monthly, sales
 from marthouse.sources.tables import Sources
 from tests.conftest import duck_over
@@ -17,6 +17,7 @@ CASES = {
     "csv_extract_roundtrip": jobs.csv_extract_roundtrip_query,
     "sales_extract_conform": jobs.sales_extract_conform_query,
     "employee_monthly_profile": jobs.employee_monthly_profile_query,
+    "source_reference_audit": references.source_reference_audit_query,
 }
 
 

@@ -3,7 +3,8 @@
 import pytest
 
 from marthouse.plans import sql
-from marthouse.plans.retail import reports
+from marthouse.plans.retail import baskets, dashboard, reports
+from marthouse.sources.tables import Sources
 from tests.support import assert_same
 
 CASES = {
@@ -14,6 +15,8 @@ CASES = {
     "top_items_per_store_month": reports.top_items_per_store_month_query,
     "sales_line_duplicates": reports.sales_line_duplicates_query,
     "orphan_sales_lines": reports.orphan_sales_lines_query,
+    "sales_dashboard_mart": dashboard.sales_dashboard_mart_query,
+    "item_pair_affinity": baskets.item_pair_affinity_query,
 }
 
 
@@ -25,3 +28,8 @@ def test_matches_sql(spark, sf_dir, duck, name):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
     assert_same(CASES[name](spark, odd_dir), duck_odd, sql.sql_text("retail", name))
+
+
+def test_large_baskets_are_paired_in_blocks(spark, small_dir, duck_small):
+    lines = Sources(spark, small_dir).sales_lines
+    assert_same(baskets.pair_affinity(lines, block=2), duck_small, sql.sql_text("retail", "item_pair_affinity"))
