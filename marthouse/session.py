@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,6 +84,34 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+# Folders that this process has written where nothing was before.
+_OWN_FOLDERS: set[str] = set()
+
+
+def _file_system(spark: SparkSession, folder: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def made_here(spark: SparkSession, folder: str) -> Callable[[], None]:
+    """Call before writing ``folder``; call the result once it is written.
+
+    Only folders that did not exist before count as this process's own.
+    """
+    fs, path = _file_system(spark, folder)
+    new = not fs.exists(path)
+    return lambda: _OWN_FOLDERS.add(folder) if new else None
+
+
+def remove_own(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder that this process has made; any other one stays.  Returns whether it is gone."""
+    if folder not in _OWN_FOLDERS:
+        return False
+    fs, path = _file_system(spark, folder)
+    _OWN_FOLDERS.discard(folder)
+    return bool(fs.delete(path, True))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared checkpoint folder."""
     spark = df.sparkSession

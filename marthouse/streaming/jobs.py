@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marthouse.session import new_work_dir
-from marthouse.streaming import counts, orders
+from marthouse.streaming import counts, orders, sales_mart
 
 
 def orders_upsert_stream_query(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -25,6 +25,12 @@ def store_daily_revenue_stream_query(spark: SparkSession, sf_dir: str) -> DataFr
     return orders.read_store_daily_revenue(spark, root)
 
 
+def sales_mart_stream_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "sales-mart")
+    sales_mart.run_sales_mart(spark, sf_dir, f"{root}/mart", f"{root}/_checkpoint")
+    return sales_mart.read_sales_mart(spark, f"{root}/mart")
+
+
 def staff_message_counts_stream_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = new_work_dir(spark, "staff-message-counts")
     counts.run_staff_message_counts(spark, sf_dir, root)

@@ -1,7 +1,8 @@
 """Streaming jobs over the order export: keyed upsert and daily store revenue.
 
 The export delivers re-exports and later edits of an order in any order.
-``run_orders_upsert`` keeps the newest version per order in a keyed table.
+``run_orders_upsert`` keeps the newest version per order in a keyed table, which
+holds one row per order once the stream has caught up.
 ``run_store_daily_revenue`` keeps daily order counts and revenue per store
 current as edits arrive: each batch writes, per store and day, the change it
 causes (the replaced version of an order is taken out, the new one put in),
@@ -14,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marthouse.sources.schemas import SALES_ORDERS
-from marthouse.streaming.storage import (add_versions, newest_per_key, path_exists, read_keyed,
-                                         stream_table)
+from marthouse.streaming.storage import (add_versions, merge_batches, newest_per_key, path_exists,
+                                         read_keyed, stream_table)
 
 ORDER_KEY = "order_id"
 VERSION = "modified_at"
@@ -32,6 +33,7 @@ def run_orders_upsert(spark: SparkSession, base: str, target: str, checkpoint: s
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    merge_batches(spark, target, ORDER_KEY, VERSION)
 
 
 def read_orders(spark: SparkSession, target: str) -> DataFrame:

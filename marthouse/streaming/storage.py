@@ -9,12 +9,16 @@ or merges with a rule that gives the same result when applied again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marthouse.session import made_here, remove_own
 from marthouse.sources.schemas import SCHEMAS
 from marthouse.sources.tables import table_path
 
+# Batches of a keyed table that are merged at once, at least.
+MERGE_FROM = 4
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -87,13 +91,62 @@ def newest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
             .select(key, *[F.col(f"_row.{c}").alias(c) for c in cols]))
 
 
-def add_versions(batch: DataFrame, target: str, key: str, order: str, batch_id: int) -> None:
-    """Store the newest version of each key in ``batch`` under the batch's own folder.
+def _stored(spark: SparkSession, target: str, before: int | None) -> tuple[int, list[str], list[str]]:
+    """Number of the last merged batch, and the folders that hold the table: merged ones and later batches."""
+    whole = {name: int(name.split("=")[1]) for name in child_names(spark, target)
+             if name.startswith(("batch=", "merged=")) and path_exists(spark, f"{target}/{name}/_SUCCESS")}
+    if before is not None:
+        whole = {name: number for name, number in whole.items() if number < before}
+    last = max((n for name, n in whole.items() if name.startswith("merged=")), default=-1)
+    merged = [f"{target}/merged={last}"] if last >= 0 else []
+    return last, merged, [f"{target}/{name}" for name, n in sorted(whole.items(), key=lambda x: x[1])
+                          if name.startswith("batch=") and n > last]
+
+
+def _bytes(spark: SparkSession, folders: list[str]) -> int:
+    return sum(fs.getContentSummary(path).getLength() for fs, path in (_fs(spark, f) for f in folders))
+
 
-    Nothing that is stored already is rewritten: a batch costs what it holds, a
-    stop leaves all earlier batches whole, and a replay replaces its own folder.
+def merge_batches(spark: SparkSession, target: str, key: str, order: str, before: int | None = None) -> None:
+    """Store the newest version of each key once, in place of all batches up to ``before``.
+
+    Readers turn to the merged rows when they are complete, so a stop during the
+    merge loses nothing.  What the merge before this one had replaced is removed
+    if this process wrote it; its readers have had the time between two merges.
+    """
+    last, merged, batches = _stored(spark, target, before)
+    if not batches or len(merged + batches) == 1:
+        return
+    number = int(batches[-1].rsplit("=", 1)[1])
+    folder = f"{target}/merged={number}"
+    made = made_here(spark, folder)
+    newest_per_key(spark.read.parquet(*merged, *batches), key, order).write.mode("overwrite").parquet(folder)
+    made()
+    for name in child_names(spark, target):
+        if name.startswith(("batch=", "merged=")) and int(name.split("=")[1]) <= last and name != f"merged={last}":
+            remove_own(spark, f"{target}/{name}")
+
+
+def store_batch(rows: DataFrame, target: str, key: str, order: str, batch_id: int) -> None:
+    """Store rows with distinct keys under the batch's own folder; a replay replaces it.
+
+    Earlier batches are merged first, whenever they have grown as large as the
+    merged table.  All merges together thus write about twice what is stored, and
+    a batch costs what it holds.
     """
-    newest_per_key(batch, key, order).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+    spark = rows.sparkSession
+    _, merged, batches = _stored(spark, target, batch_id)
+    if len(batches) >= MERGE_FROM and _bytes(spark, batches) >= _bytes(spark, merged):
+        merge_batches(spark, target, key, order, batch_id)
+    folder = f"{target}/batch={batch_id}"
+    made = made_here(spark, folder)
+    rows.write.mode("overwrite").parquet(folder)
+    made()
+
+
+def add_versions(batch: DataFrame, target: str, key: str, order: str, batch_id: int) -> None:
+    """Store the newest version of each key in ``batch``."""
+    store_batch(newest_per_key(batch, key, order), target, key, order, batch_id)
 
 
 def read_keyed(spark: SparkSession, target: str, schema: str, key: str, order: str,
@@ -102,11 +155,10 @@ def read_keyed(spark: SparkSession, target: str, schema: str, key: str, order: s
 
     ``before`` leaves out that batch and later ones; ``keys`` restricts the keys.
     """
-    if not any(name.startswith("batch=") for name in child_names(spark, target)):
+    _, merged, batches = _stored(spark, target, before)
+    if not merged + batches:
         return spark.createDataFrame([], schema)
-    stored = spark.read.parquet(target)
-    if before is not None:
-        stored = stored.where(F.col("batch") < before)
+    stored = spark.read.parquet(*merged, *batches)
     if keys is not None:
         stored = stored.join(keys, key, "left_semi")
-    return newest_per_key(stored.drop("batch"), key, order)
+    return newest_per_key(stored, key, order) if len(merged + batches) > 1 else stored

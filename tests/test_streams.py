@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from marthouse.plans import sql
-from marthouse.streaming import counts, jobs, orders
+from marthouse.streaming import counts, jobs, orders, sales_mart, storage
 from tests.conftest import duck_over
 from tests.support import assert_same
 
 CASES = {
     "orders_upsert_stream": jobs.orders_upsert_stream_query,
     "store_daily_revenue_stream": jobs.store_daily_revenue_stream_query,
+    "sales_mart_stream": jobs.sales_mart_stream_query,
     "staff_message_counts_stream": jobs.staff_message_counts_stream_query,
     "payment_daily_totals_stream": jobs.payment_daily_totals_stream_query,
 }
@@ -72,6 +73,40 @@ def test_orders_upsert_resumes_and_replays(spark, small_dir):
                 sql.sql_text("streaming", "orders_upsert_stream"))
 
 
+def test_merged_batches_hold_each_order_once(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(storage, "MERGE_FROM", 2)
+    work = tempfile.mkdtemp(prefix="orders-merge-")
+    src, target, ck = f"{work}/src", f"{work}/orders", f"{work}/ck"
+    for k, chunk in enumerate(_split(small_dir, "sales_orders", "modified_at", False, 7)):
+        _deliver(src, "sales_orders", chunk, k)
+    orders.run_orders_upsert(spark, src, target, ck, max_files_per_trigger=1)
+    merged = spark.read.parquet(f"{target}/merged=6")
+    assert merged.count() == merged.select("order_id").distinct().count()
+    assert len(os.listdir(target)) < 8  # replaced folders have gone
+    # a merge that was stopped leaves a folder without its mark; readers keep to the whole ones
+    os.remove(f"{target}/merged=6/_SUCCESS")
+    assert_same(orders.read_orders(spark, target), duck_over(small_dir),
+                sql.sql_text("streaming", "orders_upsert_stream"))
+
+
+def test_sales_mart_takes_lines_before_their_order_and_late_edits(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="sales-mart-")
+    src, target, ck = f"{work}/src", f"{work}/mart", f"{work}/ck"
+    heads = _split(small_dir, "sales_orders", "modified_at", True, 3)
+    lines = _split(small_dir, "sales_lines", "order_id", False, 3)
+    _deliver(src, "sales_lines", lines[0], 0)
+    _deliver(src, "sales_orders", heads[2], 0)     # oldest versions first
+    sales_mart.run_sales_mart(spark, src, target, ck, max_files_per_trigger=1)
+    for k in (1, 2):
+        _deliver(src, "sales_lines", lines[k], k)
+        _deliver(src, "sales_orders", heads[2 - k], k)
+    _deliver(src, "sales_lines", lines[0], 3)      # delivered twice
+    _forget_last_commit(ck)
+    sales_mart.run_sales_mart(spark, src, target, ck, max_files_per_trigger=1)
+    assert_same(sales_mart.read_sales_mart(spark, target), duck_over(small_dir),
+                sql.sql_text("streaming", "sales_mart_stream"))
+
+
 def test_store_daily_revenue_applies_late_edits_once(spark, small_dir):
     chunks = _split(small_dir, "sales_orders", "modified_at", False, 4)
     work = tempfile.mkdtemp(prefix="revenue-stream-")
