@@ -34,16 +34,18 @@ def sold(lines: DataFrame) -> DataFrame:
 
 def sold_lines_with_orders(orders: DataFrame, lines: DataFrame,
                            order_filter: Column | None = None,
-                           created: Column | None = None) -> DataFrame:
+                           created: Column | None = None, narrow: bool = True) -> DataFrame:
     """Sold, deduplicated lines inner-joined to the latest order versions.
 
     ``order_filter`` applies to the latest version of an order, and so does
-    ``created``, a range of ``created_at``.  The range is also a filter of the
-    scan: orders without any version in it, and their lines, are left out before
-    anything else is shuffled.
+    ``created``, a range of ``created_at``.  A ``narrow`` range is also a filter of
+    the scan: orders without any version in it, and their lines, are left out
+    before anything else is shuffled.  For a range over much of the history that
+    would leave out little and cost two more joins.
     """
-    if created is None:
+    if created is None or not narrow:
         heads, rows = latest_orders(orders), unique_lines(lines)
+        heads = heads if created is None else heads.where(created)
     else:
         ids = orders.where(created).select("order_id")
         heads = latest_orders(orders.join(ids, "order_id", "left_semi")).where(created)

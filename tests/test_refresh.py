@@ -1,6 +1,7 @@
 """What the loads choose, what they shuffle, and what a stop leaves for the next run."""
 
 import datetime as dt
+import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from marthouse.functions.columns import moment
 from marthouse.plans.loads import refresh
 from marthouse.plans.retail import base, sales
+from marthouse.session import work_root
 from marthouse.sources import marts
 from marthouse.sources.schemas import SALES_LINES, SALES_ORDERS
 from marthouse.sources.tables import MissingColumnsError, Sources, conform_to_schema
@@ -102,3 +104,13 @@ def test_the_latest_version_decides_whether_an_order_is_in_range(spark):
 def test_the_window_reaches_the_scan_of_orders(spark, sf_dir, capsys):
     sales.sales_lines_window_query(spark, sf_dir).explain("formatted")
     assert "GreaterThanOrEqual(created_at,2025-11-15T00:00" in capsys.readouterr().out
+
+
+def test_repeated_loads_leave_one_mart_and_no_staged_copies(spark, tmp_path):
+    target, staged = tmp_path / "mart", glob.glob(f"{work_root(spark)}/new-rows-*")
+    rows = daily_rows(spark)(dt.date(2025, 1, 1), dt.date(2025, 3, 1)).withColumn("day", F.col("day").cast("timestamp_ntz"))
+    for _ in range(4):
+        marts.replace_window(str(target), rows, "day", dt.datetime(2025, 1, 10))
+    assert marts.read_mart(spark, str(target)).count() == 50  # the mart began with the window
+    assert glob.glob(f"{work_root(spark)}/new-rows-*") == staged
+    assert not glob.glob(f"{target}.journal/*")

@@ -3,7 +3,7 @@
 import pytest
 
 from marthouse.plans import sql
-from marthouse.plans.retail import baskets, dashboard, reports
+from marthouse.plans.retail import baskets, dashboard, order_store, reports
 from marthouse.sources.tables import Sources
 from tests.support import assert_same
 
@@ -16,6 +16,7 @@ CASES = {
     "sales_line_duplicates": reports.sales_line_duplicates_query,
     "orphan_sales_lines": reports.orphan_sales_lines_query,
     "sales_dashboard_mart": dashboard.sales_dashboard_mart_query,
+    "order_lines_store": order_store.order_lines_store_query,
     "item_pair_affinity": baskets.item_pair_affinity_query,
 }
 
@@ -33,3 +34,9 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
 def test_large_baskets_are_paired_in_blocks(spark, small_dir, duck_small):
     lines = Sources(spark, small_dir).sales_lines
     assert_same(baskets.pair_affinity(lines, block=2), duck_small, sql.sql_text("retail", "item_pair_affinity"))
+
+
+def test_stored_orders_and_lines_join_without_a_shuffle(spark, sf_dir):
+    checked = order_store.order_lines_store_query(spark, sf_dir)
+    checked.collect()
+    assert "Exchange" not in checked._jdf.queryExecution().executedPlan().toString()
