@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections import OrderedDict
 from collections.abc import Iterator
 from typing import NamedTuple
 from urllib.parse import urlparse
@@ -36,6 +37,8 @@ END = np.uint64(1)
 FLUSH, BLOCK_PAIRS = 1 << 21, 3 << 20
 # Bytes of text looked up together; sorted lookups touch neighbouring pages.
 LOOKUP = 1 << 23
+# Array files that a scoring task keeps open at once.
+OPEN_FILES = 256
 SCORED = StructType([StructField(n, LongType()) for n in ("n_tokens", "n_known", "train_tokens")]
                     + [StructField(n, DoubleType()) for n in ("base_score", "score")])
 WORD = np.dtype([("tokens", "<u8"), ("types", "<u4"), ("follow", "<u4", 3)])
@@ -101,11 +104,11 @@ def _unpacked(data: list[bytes]) -> np.ndarray:
     return np.concatenate(parts).astype(np.uint64)
 
 
-def _store(folder: str, name: str, values: np.ndarray) -> None:
+def _store(folder: str, name: str, *parts: np.ndarray | list[int]) -> None:
     """Write an array file in one step, so that a repeated task leaves a whole one."""
     part = f"{folder}/.{name}-{uuid.uuid4().hex}"
     with open(part, "wb") as file:
-        np.save(file, values)
+        np.save(file, np.concatenate([np.asarray(p, np.uint64) for p in parts]))
     os.replace(part, f"{folder}/{name}.npy")
 
 
@@ -165,9 +168,8 @@ def _merge_pairs(folder: str, bits: int):
         order, starts = _groups(keys)
         counts = np.add.reduceat(counts[order], starts)
         keys, left, right = (x[order[starts]] for x in (keys, left, right))
-        _store(folder, f"once-{block}", keys[counts == 1])
-        _store(folder, f"more-{block}", keys[counts > 1])
-        _store(folder, f"counts-{block}", counts[counts > 1])
+        once = counts == 1
+        _store(folder, f"pairs-{block}", [once.sum(), (~once).sum()], keys[once], keys[~once], counts[~once])
         out = [(-1, b"", np.array([(counts == k).sum() for k in range(1, 5)]).tobytes())]
         for words, is_left in ((left, True), (right, False)):
             order, starts = _groups(words)
@@ -204,8 +206,7 @@ def _merge_words(folder: str):
             merged = np.zeros(len(starts), WORD)
             for name in WORD.names:
                 merged[name] = np.add.reduceat(stats[name][order], starts, axis=0)
-            _store(folder, f"words-{block}", words[order[starts]])
-            _store(folder, f"stats-{block}", merged)
+            _store(folder, f"words-{block}", [len(merged)], words[order[starts]], merged.view(np.uint64))
             sums = [(merged["types"] == k).sum() for k in range(1, 5)]
             totals = [merged["tokens"].sum(), len(merged), merged["types"].sum()]
         return pa.table([pa.array([int(x)], pa.int64()) for x in [block, *totals, *sums]],
@@ -228,20 +229,24 @@ def train_model(texts: DataFrame, folder: str) -> Model:
     os.makedirs(folder, exist_ok=True)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = 0
-    while size / 6 > BLOCK_PAIRS << (2 * bits):
+    while size / 6 > BLOCK_PAIRS * 4**bits:
         bits += 1
+    # every block gets a row without words, so that all of them are stored and a missing file is a fault
+    blocks, none = texts.sparkSession.range(1 << (2 * bits)).withColumnRenamed("id", "block"), F.lit(b"")
     stats = (texts.select("text")
              .mapInArrow(_count_pairs(bits), "block long, left binary, right binary, n binary")
+             .union(blocks.select("block", none, none, none))
              .groupBy("block").applyInArrow(_merge_pairs(folder, bits), "block long, words binary, stats binary")
+             .union(blocks.select("block", none, none))
              .groupBy("block").applyInArrow(
                  _merge_words(folder),
                  ", ".join(f"{n} long" for n in ["block", "tokens", "words", "pairs", *COUNTS]))
              .groupBy((F.col("block") < 0).alias("of_pairs"))
              .agg(*[F.sum(n).alias(n) for n in ["tokens", "words", "pairs", *COUNTS]]).collect())
     of = {row["of_pairs"]: row for row in stats}
-    if not of:
-        return Model(folder, bits, 0, 0, 0, np.zeros(3), np.zeros(3), 1.0)
     words, pairs = of[False], of[True]
+    if not words["words"]:
+        return Model(folder, bits, 0, 0, 0, np.zeros(3), np.zeros(3), 1.0)
     by_type = discounts([words[n] for n in COUNTS])
     counts = [words["n1"], words["n2"], words["words"] - words["n1"] - words["n2"]]
     return Model(folder, bits, words["tokens"], words["words"], words["pairs"],
@@ -250,45 +255,56 @@ def train_model(texts: DataFrame, folder: str) -> Model:
 
 
 class Reader:
-    """The stored arrays, mapped into memory when first needed."""
+    """The stored arrays, mapped into memory when needed; those not used for longest are closed again."""
 
     def __init__(self, model: Model):
-        self.model, self.files = model, {}
-
-    def _file(self, name: str, block: int) -> np.ndarray:
-        key = f"{name}-{block}"
-        if key not in self.files:
-            path = f"{self.model.folder}/{key}.npy"
-            self.files[key] = np.load(path, mmap_mode="r") if os.path.exists(path) else None
-        return self.files[key]
-
-    def _find(self, keys: np.ndarray, shift: int, name: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Block, places in the sorted ``keys`` and places in the file, for those that are stored."""
+        self.model, self.files = model, OrderedDict()
+
+    def _file(self, name: str) -> np.ndarray:
+        if name not in self.files:
+            if len(self.files) >= OPEN_FILES:
+                self.files.popitem(last=False)
+            self.files[name] = np.load(f"{self.model.folder}/{name}.npy", mmap_mode="r")
+        self.files.move_to_end(name)
+        return self.files[name]
+
+    def _blocks(self, keys: np.ndarray, name: str, key_bits: int) -> Iterator[tuple[slice, np.ndarray]]:
+        """Places of the sorted ``keys`` in each block, and the block's file."""
+        shift = key_bits - 2 * self.model.bits
         blocks = (keys >> np.uint64(shift)).astype(np.int64) if shift < 64 else np.zeros(len(keys), np.int64)
         for block, at in _by_block(blocks):
-            stored = self._file(name, block)
-            if stored is not None and len(stored):
-                place = np.minimum(np.searchsorted(stored, keys[at]), len(stored) - 1)
-                hit = np.flatnonzero(stored[place] == keys[at])
-                yield block, hit + at.start, place[hit]
+            yield at, self._file(f"{name}-{block}")
 
     def pair_counts(self, keys: np.ndarray) -> np.ndarray:
         """How often each of the sorted pair keys was counted."""
-        out, shift = np.zeros(len(keys)), 64 - 2 * self.model.bits
-        for _, at, _ in self._find(keys, shift, "once"):
-            out[at] = 1
-        for block, at, place in self._find(keys, shift, "more"):
-            out[at] = self._file("counts", block)[place]
+        out = np.zeros(len(keys))
+        for at, file in self._blocks(keys, "pairs", 64):
+            once, more = 2 + int(file[0]), 2 + int(file[0]) + int(file[1])
+            hit, _ = _found(keys[at], file[2:once])
+            out[at.start + hit] = 1
+            hit, place = _found(keys[at], file[once:more])
+            out[at.start + hit] = file[more:][place]
         return out
 
     def word_stats(self, words: np.ndarray) -> np.ndarray:
         """Statistics of each of the sorted words."""
         out = np.zeros(len(words), WORD)
-        for block, at, place in self._find(words, WORD_BITS - 2 * self.model.bits, "words"):
-            out[at] = self._file("stats", block)[place]
+        for at, file in self._blocks(words, "words", WORD_BITS):
+            last = 1 + int(file[0])
+            hit, place = _found(words[at], file[1:last])
+            out[at.start + hit] = file[last:].view(WORD)[place]
         return out
 
 
+def _found(keys: np.ndarray, stored: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the sorted keys are stored, and where."""
+    if not len(stored):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    place = np.minimum(np.searchsorted(stored, keys), len(stored) - 1)
+    hit = np.flatnonzero(stored[place] == keys)
+    return hit, place[hit]
+
+
 def _discounted(counts: np.ndarray, by: np.ndarray) -> np.ndarray:
     return np.maximum(counts - np.concatenate([[0], by])[np.minimum(counts, 3).astype(np.int64)], 0)
 

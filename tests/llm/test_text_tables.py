@@ -4,6 +4,7 @@ import collections
 import math
 import os
 import random
+import resource
 
 import numpy as np
 import pyarrow as pa
@@ -102,6 +103,28 @@ def test_model_is_a_distribution_and_matches_plain_counts(spark, tmp_path):
     assert language_model.train_model(docs.limit(0), str(tmp_path / "none")).tokens == 0
 
 
+def test_a_model_of_many_blocks_needs_few_open_files_and_all_of_them(spark, tmp_path, monkeypatch):
+    docs = texts_of(spark, odd_texts())
+    want = {r["doc_id"]: r["score"] for r in
+            language_model.score_texts(docs, language_model.train_model(docs, str(tmp_path / "one"))).collect()}
+    monkeypatch.setattr(language_model, "BLOCK_PAIRS", 1e-9 + docs.agg(F.sum(F.octet_length("text"))).first()[0] / 6 / 1024)
+    model = language_model.train_model(docs, str(tmp_path / "many"))
+    assert model.bits == 5 and len(list((tmp_path / "many").iterdir())) == 2 * 1024
+    soft, hard = resource.getrlimit(resource.RLIMIT_NOFILE)
+    used = len(os.listdir("/proc/self/fd"))
+    resource.setrlimit(resource.RLIMIT_NOFILE, (used + language_model.OPEN_FILES + 8, hard))
+    try:
+        every = np.sort(np.random.default_rng(1).integers(0, 1 << 63, 20_000, dtype=np.uint64) * np.uint64(2))
+        assert not language_model.Reader(model).pair_counts(every).any()
+    finally:
+        resource.setrlimit(resource.RLIMIT_NOFILE, (soft, hard))
+    assert {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, model).collect()} == pytest.approx(want)
+    for file in (tmp_path / "many").glob("words-*"):
+        file.unlink()
+    with pytest.raises(Exception, match="No such file"):
+        language_model.score_texts(docs, model).collect()
+
+
 def test_shards_are_even_and_slots_have_no_gaps(spark):
     docs = texts_of(spark, ["a" * (k % 50) for k in range(2000)] + ["copy"] * 1000 + [None] * 3)
     rows = sharding.shard_rows(docs, "text", F.coalesce(F.length("text"), F.lit(0)) + 1, shards=8).collect()
