@@ -146,22 +146,25 @@ def mark_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = WI
     ``hit_words`` are the places of the words, from 0, inside any occurrence of a
     benchmark window; ``items`` the ids of the items they come from, as text (a
     null id is empty).  Null texts have no words, and items without words are
-    never found.
+    never found.  Columns of ``docs`` with these names are replaced, others stay.
     """
     items = (benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text")
              .where(F.col("text").isNotNull()))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = -(-size // (6 * PASS_WORDS)) or 1
-    added = StructType([StructField("n_words", LongType()), StructField("_hits", ArrayType(LongType())),
-                        StructField("_items", ArrayType(StringType()))])
+    taken = {c.lower() for c in docs.columns}
+    hits, found = (next(name for k in range(len(taken) + 1) if (name := f"_{kind}{k}") not in taken)
+                   for kind in ("hits", "items"))
+    added = StructType([StructField("n_words", LongType()), StructField(hits, ArrayType(LongType())),
+                        StructField(found, ArrayType(StringType()))])
     corpus = docs.select(F.col(f"`{text}`").alias("text"))
     out = docs.withColumns({"hit_words": F.array().cast("array<long>"), "items": F.array().cast("array<string>")})
     for number in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == number).toPandas()
+        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number).toPandas()
         index = _index(part["text"].tolist(), corpus, window, shingle)
         out = (add_columns(out, added, text, _search(docs.sparkSession, index, part["item"].tolist(), shingle, text))
-               .withColumns({"hit_words": F.array_union("hit_words", "_hits"),
-                             "items": F.array_union("items", "_items")}).drop("_hits", "_items"))
+               .withColumns({"hit_words": F.array_union("hit_words", hits),
+                             "items": F.array_union("items", found)}).drop(hits, found))
     return out
 
 
