@@ -3,7 +3,7 @@
 import pytest
 
 from marthouse.plans import sql
-from marthouse.plans.retail import baskets, dashboard, order_store, reports
+from marthouse.plans.retail import baskets, dashboard, order_store, reports, revisions
 from marthouse.sources.tables import Sources
 from tests.support import assert_same
 
@@ -17,6 +17,7 @@ CASES = {
     "orphan_sales_lines": reports.orphan_sales_lines_query,
     "sales_dashboard_mart": dashboard.sales_dashboard_mart_query,
     "order_lines_store": order_store.order_lines_store_query,
+    "seller_revenue_revisions": revisions.seller_revenue_revisions_query,
     "item_pair_affinity": baskets.item_pair_affinity_query,
 }
 
