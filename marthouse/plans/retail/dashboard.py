@@ -1,8 +1,9 @@
 """Monthly sales dashboard over four dimensions: the chain, its stores, item groups and items.
 
-Distinct orders are counted in two steps.  The joined lines lie together by
-order, so each order first becomes one row for every member that it touches,
-without a shuffle; the members then add up ones.
+Distinct orders are counted in two steps.  Each order first becomes one row for
+every member that it touches; the members then add up ones.  Both steps combine
+rows before the shuffle, so the chain, a large store or a popular item never
+gathers its lines in one task.
 """
 
 from __future__ import annotations
