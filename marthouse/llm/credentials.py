@@ -2,20 +2,23 @@
 
 Credentials in a known notation carry a label, their kind.  From a sample of each
 kind a probabilistic automaton is inferred: a tree of all beginnings, whose states
-are merged where their next characters and ends are statistically alike (the
-ALERGIA test).  Every other long string of letters and digits is then scored by
-its likelihood in each format, and counts as a secret if it is as likely as the
-labelled ones are.
+are merged where what follows them is statistically alike (the ALERGIA test).
+Characters that are equally frequent at every place count as one symbol of the
+tree, since random digits would otherwise leave each branch too few strings to tell
+anything, such as the length.  Every other long string of letters and digits is then
+scored by its likelihood in each format, and counts as a secret if it is as likely as
+the labelled ones are.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,12 +76,29 @@ class Automaton(NamedTuple):
         return (total + self.ends[state]) / (len(value) + 1)
 
 
+def symbols(values: list[str], slack: float) -> dict[str, str]:
+    """For each character the first of those that may be as frequent as it at every place."""
+    longest = max(map(len, values), default=0)
+    reached = np.zeros(longest)
+    counts: dict[str, np.ndarray] = {}
+    for value in values:
+        reached[:len(value)] += 1
+        for place, char in enumerate(value):
+            counts.setdefault(char, np.zeros(longest))[place] += 1
+    bound, out = 2 * slack / np.sqrt(reached), {}
+    for char in sorted(counts):
+        alike = (first for first in out if out[first] == first
+                 and (np.abs(counts[first] - counts[char]) / reached <= bound).all())
+        out[char] = next(alike, char)
+    return out
+
+
 class _Tree:
     """Counted beginnings of strings, whose states can be merged."""
 
-    def __init__(self, values: Iterable[str]):
+    def __init__(self, values: Iterable[Iterable[str]]):
         self.next: list[dict[str, int]] = [{}]
-        self.passed, self.ended = [0], [0]
+        self.passed, self.ended, self.depth = [0], [0], [0]
         for value in values:
             state = 0
             self.passed[0] += 1
@@ -88,6 +108,7 @@ class _Tree:
                     self.next.append({})
                     self.passed.append(0)
                     self.ended.append(0)
+                    self.depth.append(self.depth[state] + 1)
                 state = self.next[state][char]
                 self.passed[state] += 1
             self.ended[state] += 1
@@ -127,14 +148,17 @@ class _Tree:
 
 def infer_format(values: list[str], confidence: float = 0.05, accepted: float = 0.99) -> Automaton:
     """Automaton of a list of credentials; ``accepted`` of them reach its least likelihood."""
-    tree, slack = _Tree(values), math.sqrt(0.5 * math.log(2 / confidence))
+    slack = math.sqrt(0.5 * math.log(2 / confidence))
+    symbol = symbols(values, slack)
+    tree = _Tree([symbol[char] for char in value] for value in values)
     kept, border = [0], deque((0, char) for char in sorted(tree.next[0]))
     while border:
         parent, char = border.popleft()
         state = tree.next[parent][char]
         if state in kept:
             continue
-        for old in kept:
+        # a rare branch is like any state, so those at its own place come first
+        for old in sorted(kept, key=lambda k: abs(tree.depth[k] - tree.depth[state])):
             if tree.alike(old, state, slack):
                 tree.next[parent][char] = old
                 tree.fold(old, state)
@@ -145,35 +169,44 @@ def infer_format(values: list[str], confidence: float = 0.05, accepted: float =
         else:
             kept.append(state)
             border += [(state, c) for c in sorted(tree.next[state])]
-    number = {state: k for k, state in enumerate(kept)}
-    return _with_chances(tree, kept, number, values, accepted)
+    return _with_chances(tree, kept, symbol, values, accepted)
 
 
-def _with_chances(tree: _Tree, kept: list[int], number: dict[int, int], values: list[str],
+def _with_chances(tree: _Tree, kept: list[int], symbol: dict[str, str], values: list[str],
                   accepted: float) -> Automaton:
-    """Chances of a merged tree, counted by running the strings through it once more."""
-    taken = [dict.fromkeys(tree.next[state], 0) for state in kept]
-    ended = [0] * len(kept)
+    """Chances of a merged tree, counted by running the strings through it once more.
+
+    A character's chance is that of its symbol in the state times its share of the symbol.
+    """
+    number = {state: k for k, state in enumerate(kept)}
+    taken, ended = [Counter() for _ in kept], [0] * len(kept)
     for value in values:
         state = 0
         for char in value:
-            taken[state][char] += 1
-            state = number[tree.next[kept[state]][char]]
+            taken[state][symbol[char]] += 1
+            state = number[tree.next[kept[state]][symbol[char]]]
         ended[state] += 1
+    chars = Counter(char for value in values for char in value)
+    shared = Counter()
+    for char, n in chars.items():
+        shared[symbol[char]] += n
     steps, ends = [], []
     for k, state in enumerate(kept):
         total = ended[k] + sum(taken[k].values())
-        steps.append({c: (number[tree.next[state][c]], math.log2(n / total)) for c, n in taken[k].items() if n})
+        steps.append({c: (number[tree.next[state][s]], math.log2(taken[k][s] / total * chars[c] / shared[s]))
+                      for c, s in symbol.items() if taken[k][s]})
         ends.append(math.log2(ended[k] / total) if ended[k] else -math.inf)
     out = Automaton(steps, ends, -math.inf)
     scores = sorted(out.likelihood(value) for value in values)
     return out._replace(least=scores[int(len(scores) * (1 - accepted))])
 
 
-def learn_formats(docs: DataFrame, most: int = 2_000, text: str = "text") -> dict[str, Automaton]:
+def learn_formats(docs: DataFrame, most: int = 2_000, text: str = "text",
+                  longest: int = 128) -> dict[str, Automaton]:
     """A format for each kind that the texts have in known notation, from ``most`` credentials of it at most.
 
-    All texts are searched; beyond ``most`` the sample takes the lowest hashes.
+    All texts are searched; beyond ``most`` the sample takes the lowest hashes.  Credentials of
+    more than ``longest`` characters teach nothing, since an automaton has a state for each place.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +220,8 @@ def learn_formats(docs: DataFrame, most: int = 2_000, text: str = "text") -> dic
     labelled = cut_lineage(docs.select(F.col(f"`{text}`")).mapInArrow(run, "kind string, value string").distinct())
     out = {}
     for kind in (ASSIGN, ACCESS, HEX):
-        rows = labelled.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(most).collect()
+        rows = (labelled.where((F.col("kind") == kind) & (F.length("value") <= longest))
+                .orderBy(F.xxhash64("value"), "value").limit(most).collect())
         if rows:
             out[kind] = infer_format([row["value"] for row in rows])
     return out
