@@ -1,9 +1,9 @@
 """Exact search for the vectors with the highest inner product.
 
-The index keeps the components of a block of vectors in segments of like impact,
-the largest first.  A query adds up the segments one after another, so every
-vector has a score so far and, from the length of what is left of it, a bound on
-the rest.  The search stops as soon as the bounds prove that no more than a few
+The index keeps the components of a block of vectors as postings (vector and value by
+component), in segments of like impact, the largest first.  A query adds up the
+segments one after another, so every vector has a score so far and, from the length
+of what is left of it, a bound on the rest.  The search stops as soon as the bounds prove that no more than a few
 vectors can still be among the best; those are scored again exactly.
 """
 
@@ -20,46 +20,53 @@ BEST = 5
 SCALE = 256
 # Vectors in a block of the index and queries that search it together.
 BLOCK_ROWS, QUERY_ROWS = 4_096, 512
+# Queries of a block scored at once, so that their scores stay in the processor's cache.
+TOGETHER = 64
 # Segments hold impacts from these shares of the largest one on.
 SEGMENTS = (0.5, 0.3, 0.18, 0.1, 0.0)
 
 
 class ImpactIndex:
-    """Segments of a block of integer vectors by falling impact, with the length of what follows each."""
+    """Postings of a block of integer vectors by falling impact, with the length of what follows each segment."""
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
         size = np.abs(vectors)
-        top, taken = size.max(initial=0), np.zeros(vectors.shape, np.bool_)
+        level = np.searchsorted(-np.array(SEGMENTS) * size.max(initial=0), -size)
         self.segments, self.rest = [], []
-        for share in SEGMENTS:
-            now = (size >= share * top) & ~taken
-            taken |= now
-            self.segments.append(np.where(now, vectors, 0).astype(np.float32))
-            self.rest.append(np.linalg.norm(np.where(taken, 0, vectors).astype(np.float64), axis=1))
+        for k in range(len(SEGMENTS)):
+            component, vector = np.nonzero(((level == k) & (size > 0)).T)
+            value = vectors[vector, component].astype(np.float32)
+            bounds = np.searchsorted(component, np.arange(vectors.shape[1] + 1))
+            self.segments.append([(c, vector[low:high], value[low:high])
+                                  for c, (low, high) in enumerate(zip(bounds, bounds[1:])) if low < high])
+            self.rest.append(np.linalg.norm(np.where(level > k, vectors, 0).astype(np.float64), axis=1))
 
     def search(self, queries: np.ndarray, best: int, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Query and vector number of all that may be among the ``best`` of a query; ``own`` pairs are left out."""
         length = np.linalg.norm(queries.astype(np.float64), axis=1)
-        scores = np.zeros((len(queries), len(self.vectors)), np.float32)
-        rounding = 1e-5 * length[:, None] * np.linalg.norm(self.vectors.astype(np.float64), axis=1) + 1e-3
-        open_ = np.arange(len(queries))
+        # most that single precision can be off, for each unit of the query's length
+        rounding = (queries.shape[1] + 2) * 2.0 ** -23 * np.linalg.norm(self.vectors.astype(np.float64), axis=1)
+        asked = np.ascontiguousarray(queries.T, np.float32)
+        open_, own = np.arange(len(queries)), own.T
+        scores = np.zeros(own.shape, np.float32)  # columns are the open queries
+        place = max(0, len(self.vectors) - best)
         found = []
         for segment, rest in zip(self.segments, self.rest):
-            scores[open_] += queries[open_].astype(np.float32) @ segment.T
-            slack = length[open_, None] * rest + rounding[open_]
-            low = np.where(own[open_], -np.inf, scores[open_] - slack)
-            k = min(best, low.shape[1])
-            least = -np.partition(-low, k - 1, axis=1)[:, k - 1]
-            possible = ~own[open_] & (scores[open_] + slack >= least[:, None])
-            proven = possible.sum(axis=1) <= max(4 * best, len(self.vectors) // 64)
-            if segment is self.segments[-1]:
+            for component, vector, value in segment:
+                scores[vector] += value[:, None] * asked[component]
+            slack = (rest + rounding)[:, None] * length[open_]
+            least = np.partition(np.where(own, -np.inf, scores - slack), place, axis=0)[place]
+            possible = ~own & (scores + slack >= least)
+            proven = possible.sum(axis=0) <= max(4 * best, len(self.vectors) // 64)
+            if rest is self.rest[-1]:
                 proven[:] = True
-            query, vector = np.nonzero(possible[proven])
+            vector, query = np.nonzero(possible[:, proven])
             found.append((open_[proven][query], vector))
-            open_ = open_[~proven]
-            if not len(open_):
+            if proven.all():
                 break
+            if proven.any():
+                open_, own, scores, asked = open_[~proven], own[:, ~proven], scores[:, ~proven], asked[:, ~proven]
         return tuple(np.concatenate([x[k] for x in found]) for k in (0, 1))
 
 
@@ -107,7 +114,11 @@ def nearest_vectors(vectors: DataFrame, queries: Column, best: int = BEST) -> Da
                 data, asked = data.as_py(), np.frombuffer(asked.as_py(), "<i8").reshape(len(query_ids), -1)
                 if data != last:
                     last, index = data, ImpactIndex(np.frombuffer(data, "<i8").reshape(len(ids), -1))
-                query, vector = index.search(asked, best, query_ids[:, None] == ids)
+                own = query_ids[:, None] == ids
+                found = [(low, *index.search(asked[low:low + TOGETHER], best, own[low:low + TOGETHER]))
+                         for low in range(0, len(asked), TOGETHER)]
+                query = np.concatenate([low + part for low, part, _ in found])
+                vector = np.concatenate([part for _, _, part in found])
                 score = np.einsum("ij,ij->i", asked[query], index.vectors[vector])
                 order = np.lexsort((ids[vector], -score, query))
                 query, vector, score = query[order], vector[order], score[order]

@@ -168,6 +168,21 @@ def test_search_matches_all_products_with_ties(spark, monkeypatch):
     assert got == want
 
 
+def test_search_of_uneven_vectors_stops_early():
+    rng = np.random.default_rng(8)
+    data = rng.integers(-3, 4, (2_000, 16))
+    data[np.arange(2_000), rng.integers(0, 16, 2_000)] = rng.integers(500, 1_000, 2_000)
+    index = vector_search.ImpactIndex(data)
+    assert sum(len(vector) for segment in index.segments for _, vector, _ in segment) == np.count_nonzero(data)
+    index.segments[1:] = [None] * 4  # reading on would fail
+    queries = np.arange(0, 2_000, 50)
+    query, vector = index.search(data[queries], 5, queries[:, None] == np.arange(2_000))
+    for k, own in enumerate(queries):
+        scores = data @ data[own]
+        scores[own] = np.iinfo(np.int64).min
+        assert set(np.flatnonzero(scores >= np.sort(scores)[-5])) <= set(vector[query == k])
+
+
 def test_blocks_of_vectors_spread_over_all_parts(spark):
     rows = spark.range(1280).select(F.col("id").alias("vec_id"), F.array("id", "id").alias("vector"))
     for parts in (12, 64):
