@@ -7,6 +7,7 @@ from marthouse import config
 from marthouse.plans import sql
 from marthouse.plans.loads import jobs, quality, references
 from marthouse.plans.retail import monthly, sales
+from marthouse.sources.extracts import csv_scan, csv_write
 from marthouse.sources.tables import Sources
 from tests.conftest import duck_over
 from tests.support import assert_same
@@ -92,3 +93,10 @@ def test_employee_monthly_profile_matches_brute_force(spark, sf_dir):
         assert row["total_liters"] == pytest.approx(rows["liters_fact"].astype(float).sum())
         assert row["avg_snacks_percent"] == pytest.approx(
             rows["snacks_percent_fact"].astype(float).mean())
+
+
+def test_csv_keeps_texts_that_read_like_its_marker_for_null(spark, tmp_path):
+    texts = [None, "", "\\N", "\\\\N", "\\N\n", "N", " \\N", '"\\N"', "a\\", "é,\n\"b\""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, `a text` string")
+    csv_write(rows, str(tmp_path / "extract"))
+    assert sorted(map(tuple, csv_scan(spark, str(tmp_path / "extract"), rows.schema).collect())) == list(enumerate(texts))
