@@ -168,6 +168,28 @@ def test_search_matches_all_products_with_ties(spark, monkeypatch):
     assert got == want
 
 
+def test_queries_are_copied_to_few_parts_of_the_index():
+    assert vector_search.index_parts(100, 12) == 1
+    assert vector_search.index_parts(1_000_000, 12) == 12
+    rows = 15_000_000
+    assert vector_search.index_parts(rows, 12) <= rows / 200_000
+
+
+def test_best_rows_over_blocks_of_even_vectors_are_exact():
+    rng = np.random.default_rng(9)
+    data = np.floor(rng.normal(size=(3_000, 32)) * 40).astype(np.int16)
+    data[2_000:2_010] = data[5]
+    ids = rng.permutation(3_000)
+    found = vector_search.BestRows(ids[:50], data[:50], 5)
+    for low in range(0, 3_000, 500):
+        found.search(ids[low:low + 500], vector_search.ImpactIndex(data[low:low + 500]))
+    for k in range(50):
+        scores = data.astype(np.int64) @ data[k].astype(np.int64)
+        want = [n for n in np.lexsort((ids, -scores)) if n != k][:5]
+        mine = found.query == k
+        assert (found.vec_id[mine].tolist(), found.score[mine].tolist()) == (ids[want].tolist(), scores[want].tolist())
+
+
 def test_search_of_uneven_vectors_stops_early():
     rng = np.random.default_rng(8)
     data = rng.integers(-3, 4, (2_000, 16))
