@@ -17,6 +17,7 @@ from marthouse import config
 from marthouse.functions.columns import moment, month_start
 from marthouse.plans.loads import quality, refresh
 from marthouse.plans.retail import monthly, sales
+from marthouse.plans.retail.base import stored_sold_lines
 from marthouse.session import new_work_dir
 from marthouse.sources import releases
 from marthouse.sources.releases import NewMonths
@@ -52,34 +53,40 @@ def refresh_daily_marts(s: Sources, root: str, as_of: dt.datetime = DEFAULT_AS_O
     The sales mart gets its trailing window anew, the others their months from the
     given ones through that of ``as_of``.  Earlier months stay as they were published.
     """
-    spark = s.spark
-    orders, lines, items, staff, plans = (s.sales_orders, s.sales_lines, s.catalog_items, s.employees,
-                                          s.sales_plans)  # lists the files of all five
+    tables = (s.sales_orders, s.sales_lines, s.catalog_items, s.employees, s.sales_plans)  # lists the files of all five
+    first = min(sales.window_cutoff(as_of), *(dt.datetime.combine(refresh.month_of(day), dt.time())
+                                              for day in (employees_from, stores_from)))
+    with stored_sold_lines(*tables[:2], F.col("created_at") >= moment(first), narrow=False) as sold:
+        release = _publish_marts(s.spark, root, sold, *tables[2:], as_of, employees_from, stores_from)
+    log.info("marts under %s: published as of %s", root, as_of)
+    return stored_totals(s.spark, release)
+
+
+def _publish_marts(spark: SparkSession, root: str, sold: DataFrame, items: DataFrame, staff: DataFrame,
+                   plans: DataFrame, as_of: dt.datetime, employees_from: dt.date, stores_from: dt.date) -> list:
     cutoff, end = sales.window_cutoff(as_of), refresh.add_months(as_of.date(), 1)
 
     def stamped(rows: DataFrame) -> DataFrame:
         return refresh.stamp_batch(rows, as_of, as_of)
 
     parts = [
-        _sales_months(spark, root, stamped(sales.sales_lines_mart(orders, lines, items, staff, as_of)), cutoff),
-        NewMonths(EMPLOYEES, stamped(monthly.employee_plan_actual(orders, lines, items, staff, plans,
+        _sales_months(spark, root, stamped(sales.sales_lines_mart(None, sold, items, staff, as_of)), cutoff),
+        NewMonths(EMPLOYEES, stamped(monthly.employee_plan_actual(None, sold, items, staff, plans,
                                                                   employees_from, end)),
                   "month", refresh.month_of(employees_from), ("month", "store", "seller_name")),
-        NewMonths(STORES, stamped(monthly.store_plan_trend(orders, lines, items, plans, as_of.date(),
+        NewMonths(STORES, stamped(monthly.store_plan_trend(None, sold, items, plans, as_of.date(),
                                                            stores_from, end)),
                   "month_end", refresh.month_of(stores_from), ("month_end", "store"))]
 
     def reconcile(release: list) -> None:
-        source = sales.window_revenue(orders, lines, as_of).withColumn("net", F.bround("net", 2))
+        source = sales.window_revenue(None, sold, as_of).withColumn("net", F.bround("net", 2))
         stored = (releases.read_released(spark, release, SALES).where(F.col("created_at") >= moment(cutoff))
                   .withColumnRenamed("total_price", "net"))
         bad = quality.flagged_days(quality.reconcile(source, stored, "created_at", "net")).count()
         if bad:
             raise MartDiffersError(f"{bad} days of the new sales mart differ from the source; nothing was published")
 
-    release = releases.publish(spark, root, parts, reconcile)
-    log.info("marts under %s: published as of %s", root, as_of)
-    return stored_totals(spark, release)
+    return releases.publish(spark, root, parts, reconcile)
 
 
 def stored_totals(spark: SparkSession, release: list) -> DataFrame:

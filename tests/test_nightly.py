@@ -6,6 +6,7 @@ import pytest
 
 from marthouse.plans import sql
 from marthouse.plans.loads import nightly
+from marthouse.plans.retail import base
 from marthouse.sources import releases
 from marthouse.sources.tables import Sources
 from tests.conftest import duck_over
@@ -64,3 +65,10 @@ def test_readers_keep_the_old_marts_after_a_stop(spark, small_dir, tmp_path, mon
 
     assert run() == first == published()
     assert len(releases.unused_folders(spark, root)) == 3
+
+
+def test_the_sources_are_joined_once_for_all_marts(spark, small_dir, tmp_path, monkeypatch):
+    join, joined = base.latest_orders, []
+    monkeypatch.setattr(base, "latest_orders", lambda orders: joined.append(1) or join(orders))
+    nightly.refresh_daily_marts(Sources(spark, small_dir), str(tmp_path / "marts"))
+    assert len(joined) == 1
