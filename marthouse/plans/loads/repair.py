@@ -29,11 +29,16 @@ def net_line_totals(heads: DataFrame, lines: DataFrame) -> DataFrame:
                       F.bround("net", 2).cast("decimal(18,2)").alias("total"))
 
 
-def _write(rows: DataFrame, folder: str) -> None:
-    """Write whole parts and then their checksums; parts without rows stay as they are."""
+def _write(rows: DataFrame, folder: str, parts: Sequence[int] | None = None) -> None:
+    """Write whole parts and then the checksums of what is stored; parts without rows stay as they are.
+
+    ``parts`` are those of ``rows``, by default all that the folder holds.
+    """
     (rows.hint("rebalance", PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PART).parquet(f"{folder}/rows"))
-    (checksums(rows).coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    stored = rows.sparkSession.read.parquet(f"{folder}/rows")
+    stored = stored if parts is None else stored.where(F.col(PART).isin(list(parts)))
+    (checksums(stored).coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PART).parquet(f"{folder}/checksums"))
 
 
@@ -87,5 +92,5 @@ def repair_mart(spark: SparkSession, source: str, mart: str, report: str) -> Dat
         # a row without a key takes the place of a part that the source no longer has
         gone = set(parts) - {r[0] for r in fresh.select(PART).distinct().collect()}
         empty = spark.createDataFrame([(p,) for p in gone], f"{PART} int")
-        _write(fresh.unionByName(empty, allowMissingColumns=True), mart)
+        _write(fresh.unionByName(empty, allowMissingColumns=True), mart, parts)
     return spark.read.parquet(report)

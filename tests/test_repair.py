@@ -31,3 +31,11 @@ def test_a_part_that_the_source_no_longer_has_is_emptied(spark, tmp_path):
     assert [(r["order_id"], r["difference"], r["mart_total"]) for r in found] == [("b", "extra", 6)]
     assert repair.differing_parts(spark, *paths) == []
     assert [r["order_id"] for r in repair.read_parts(spark, paths[1]).collect()] == ["a"]
+
+
+def test_checksums_are_those_of_the_stored_rows(spark, tmp_path, monkeypatch):
+    rows = spark.range(20).select(F.col("id").cast("string").alias("order_id"), F.lit(1).alias("line_no"))
+    summed, read = repair.checksums, []
+    monkeypatch.setattr(repair, "checksums", lambda stored: read.extend(stored.inputFiles()) or summed(stored))
+    repair.store_in_parts(rows, str(tmp_path / "mart"))
+    assert read and all("/mart/rows/" in file for file in read)
