@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marthouse import config
 from marthouse.plans import sql
 from marthouse.plans.loads import jobs, quality, references
-from marthouse.plans.retail import monthly, sales
+from marthouse.plans.retail import base, monthly, sales
 from marthouse.sources.extracts import csv_scan, csv_write
 from marthouse.sources.tables import Sources
 from tests.conftest import duck_over
@@ -100,3 +100,10 @@ def test_csv_keeps_texts_that_read_like_its_marker_for_null(spark, tmp_path):
     rows = spark.createDataFrame(list(enumerate(texts)), "n int, `a text` string")
     csv_write(rows, str(tmp_path / "extract"))
     assert sorted(map(tuple, csv_scan(spark, str(tmp_path / "extract"), rows.schema).collect())) == list(enumerate(texts))
+
+
+def test_a_load_joins_its_sources_once(spark, small_dir, tmp_path, monkeypatch):
+    join, joined = base.latest_orders, []
+    monkeypatch.setattr(base, "latest_orders", lambda orders: joined.append(1) or join(orders))
+    jobs.load_sales_window(Sources(spark, small_dir), str(tmp_path / "sales-mart"))
+    assert len(joined) == 1
