@@ -107,3 +107,14 @@ def test_a_load_joins_its_sources_once(spark, small_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(base, "latest_orders", lambda orders: joined.append(1) or join(orders))
     jobs.load_sales_window(Sources(spark, small_dir), str(tmp_path / "sales-mart"))
     assert len(joined) == 1
+
+
+def test_runs_of_the_store_mart_share_stored_lines(spark, small_dir, tmp_path, monkeypatch):
+    s, marts = Sources(spark, small_dir), [str(tmp_path / name) for name in ("alone", "shared")]
+    jobs.refresh_store_mart(s, marts[0])
+    with base.stored_sold_lines(s.sales_orders, s.sales_lines) as sold:
+        monkeypatch.setattr(base, "latest_orders", None)  # joining the sources again would fail
+        for _ in range(2):
+            jobs.refresh_store_mart(s, marts[1], sold=sold)
+    alone, shared = (spark.read.parquet(mart).select(*monthly.STORE_TREND_COLUMNS) for mart in marts)
+    assert alone.count() and alone.exceptAll(shared).isEmpty() and shared.exceptAll(alone).isEmpty()
