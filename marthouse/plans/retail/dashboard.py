@@ -1,9 +1,10 @@
 """Monthly sales dashboard over four dimensions: the chain, its stores, item groups and items.
 
-Distinct orders are counted in two steps.  Each order first becomes one row for
-every member that it touches; the members then add up ones.  Both steps combine
-rows before the shuffle, so the chain, a large store or a popular item never
-gathers its lines in one task.
+Distinct orders are counted without a table of orders and members.  The lines of
+an order lie together, so sorting them shows which line is the first of its order,
+item or item group, and the members add up these first lines.  The sums combine rows
+before the shuffle, so the chain, a large store or a popular item never gathers its
+lines in one task.
 """
 
 from __future__ import annotations
@@ -23,18 +24,25 @@ def member_months(orders: DataFrame, lines: DataFrame, items: DataFrame) -> Data
     """month, dimension, member, orders and exact revenue."""
     groups = item_root_group(items).select("item_id", "root_name")
     joined = (sold_lines_with_orders(orders, lines, F.col("created_at").isNotNull())
-              .select("order_id", month_start("created_at").alias("month"), "store", "item_id", "line_total"))
-    # first to the items of each order, so that the four dimensions multiply fewer rows
-    baskets = (joined.groupBy("order_id", "month", "store", "item_id").agg(F.sum("line_total").alias("revenue"))
-               .join(groups, "item_id", "left"))
+              .select("order_id", month_start("created_at").alias("month"), "store", "item_id", "line_total")
+              .join(groups, "item_id", "left"))
+
+    def first(*of: str, by: list[str]) -> Column:
+        return F.row_number().over(Window.partitionBy("order_id", *of).orderBy(*by)) == 1
+
+    # the first two share one sort by order, item and group
+    marked = (joined.withColumns({"first_of_item": first("item_id", by=["root_name"]),
+                                  "first_of_order": first(by=["item_id", "root_name"])})
+              .withColumn("first_of_group", first("root_name", by=["item_id"])))
     members = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("dimension"), member.cast("string").alias("member"))
-        for name, member in ((CHAIN, F.lit(None)), (STORE, plain_name("store")), (GROUP, F.col("root_name")),
-                             (ITEM, F.col("item_id")))]))
-    touched = (baskets.select("order_id", "month", "revenue", members.alias("of"))
-               .groupBy("order_id", "month", "of").agg(F.sum("revenue").alias("revenue")))
-    return (touched.groupBy("month", "of.dimension", "of.member")
-            .agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue")))
+        F.struct(F.lit(name).alias("dimension"), member.cast("string").alias("member"), F.col(counted).alias("counted"))
+        for name, member, counted in ((CHAIN, F.lit(None), "first_of_order"),
+                                      (STORE, plain_name("store"), "first_of_order"),
+                                      (GROUP, F.col("root_name"), "first_of_group"),
+                                      (ITEM, F.col("item_id"), "first_of_item"))]))
+    return (marked.select("month", "line_total", members.alias("of"))
+            .groupBy("month", "of.dimension", "of.member")
+            .agg(F.count_if("of.counted").alias("orders"), F.sum("line_total").alias("revenue")))
 
 
 def sales_dashboard(orders: DataFrame, lines: DataFrame, items: DataFrame) -> DataFrame:
